@@ -7,9 +7,13 @@ Every function takes a Spark session and the folder holding the landed
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leaguelens.plans import lineups, quality, season, standings, transfers
+from leaguelens import refresh
+from leaguelens.plans import lineups, quality, reports, season, standings, transfers
+from leaguelens.sources import reports_io
 from leaguelens.sources.snapshot import Snapshot
+from leaguelens.sources.store import TableStore, shared_work_dir
 
 
 # --- canonical loads -------------------------------------------------------
@@ -233,3 +237,60 @@ def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
     net = transfers.transfer_net_by_team(_transfer_impact(snap))
     bench = lineups.bench_loss_by_team(_bench_by_position(snap, False))
     return quality.team_season_summary(snap.entries, snap.team_history, net, bench)
+
+
+# --- report files and stored tables -------------------------------------------
+
+def write_report_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the swap impact report as CSV to ``target`` (replacing it) and
+    returns the file read back with the report's column types."""
+    impact = _transfer_impact(Snapshot.open(spark, root))
+    target = target or shared_work_dir(spark, "transfer-impact-csv")
+    reports_io.write_csv(impact, target)
+    return reports_io.read_csv(spark, target, impact.schema)
+
+
+def write_partitioned_reports(spark: SparkSession, root: str,
+                              target: str | None = None) -> DataFrame:
+    """Writes the swap impact report as one CSV folder per waiver gameweek
+    (``waiver_gw=<G>``), replacing only the gameweeks written, and returns
+    the rows per gameweek folder read back."""
+    impact = _transfer_impact(Snapshot.open(spark, root))
+    target = target or shared_work_dir(spark, "transfer-impact-by-gw")
+    reports_io.write_csv_by(impact, target, "waiver_gw")
+    back = reports_io.read_csv(spark, target, impact.schema, base_path=target)
+    return back.groupBy("waiver_gw").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def create_table_if_absent(spark: SparkSession, root: str, store_root: str | None = None,
+                           name: str = "season_points") -> DataFrame:
+    """Stores the weekly team series as table ``name`` unless that table
+    exists; a second store under the same name (the bracket totals) leaves it
+    unchanged. Returns the table's rows."""
+    snap = Snapshot.open(spark, root)
+    store = TableStore(spark, store_root or shared_work_dir(spark, "tables"))
+    store.write_if_absent(name, _team_points(snap))
+    store.write_if_absent(name, _bracket_points(snap))
+    return store.read(name)
+
+
+def export_dashboard_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every league's dashboard files under ``out`` (one folder per
+    league) and returns one row per file: league, file name, rows."""
+    snap = Snapshot.open(spark, root)
+    impact = _transfer_impact(snap)
+    by_position = _bench_by_position(snap, False)
+    groups = reports.dashboard_groups(
+        _bracket_points(snap), _running_standings(snap, False),
+        standings.cumulative_points(_team_points(snap), snap.entries, ordered=False),
+        impact, transfers.best_transfers(impact), transfers.worst_transfers(impact),
+        by_position, lineups.bench_loss_total(by_position, ordered=False))
+    return reports.write_dashboard_files(spark, groups, out or shared_work_dir(spark, "dashboard"))
+
+
+# --- batch refresh -------------------------------------------------------------
+
+def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every canonical table and report of the snapshot, written as tables
+    (and the reports as CSV) into a new output folder; returns the manifest."""
+    return refresh.refresh_reports(spark, root)

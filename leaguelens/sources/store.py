@@ -37,6 +37,34 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file (a ledger entry or a watermark), replacing it.
+    The text goes to a temporary name first and is renamed into place, so a
+    reader sees the old text or the new one, never a part."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if fs.exists(p):
+        fs.delete(p, False)
+    fs.rename(tmp, p)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file written by ``write_text``, or None."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's outputs under the cluster's shared
     checkpoint folder (``spark.checkpoint.dir``). Only a local-mode session
@@ -93,13 +121,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The newest committed version of a table."""
-        v = self.current_version(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """The newest committed version of a table, or the given version."""
+        v = self.current_version(name) if version is None else version
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return self.spark.read.parquet(self.version_path(name, v))
 
+    def count(self, name: str, version: int | None = None) -> int:
+        """Rows of a committed version; Parquet answers from its footers."""
+        return self.read(name, version).count()
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Writes ``df`` as the next version of ``name`` and returns it. The
         new version becomes current only once Spark has committed it."""
