@@ -34,10 +34,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from leaguelens import schemas
-from leaguelens.functions.columns import lineup_path_key
-from leaguelens.operators.dedupe import latest_per_key
 from leaguelens.plans import lineups, standings, transfers
 from leaguelens.sources import loads
+from leaguelens.sources.state import STATE_TABLES, SWAP_COLUMNS, merge_rows
 from leaguelens.sources.reports_io import write_csv
 from leaguelens.sources.snapshot import read_landed
 from leaguelens.sources.store import (
@@ -58,92 +57,6 @@ TIMED_TABLES = ("leagues", "league_entries", "event_status", "entry_history",
                 "live_stats", "lineup_docs", "swap_requests")
 
 
-# --- state tables: key, order and how raw rows become candidate rows -------
-
-@dataclass(frozen=True)
-class StateTable:
-    """A canonical table kept as merged state: one row per ``keys``, the row
-    largest in ``order`` winning. ``candidates`` turns landed rows into rows
-    of the table's shape before the merge."""
-    name: str
-    source: str
-    keys: tuple[str, ...] | None
-    order: tuple[str, ...]
-    candidates: Callable[[DataFrame], DataFrame]
-
-
-def _league_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("league_id"), "name", "admin_entry", "scoring", "draft_status",
-        "start_event", "stop_event", "max_entries", "created", "fetched_at")
-
-
-def _entry_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("entry_id").isNotNull() & F.col("league_id").isNotNull()).select(
-        "league_id", F.col("entry_id").alias("team_id"), F.col("entry_name").alias("team_name"),
-        F.col("player_first_name").alias("first_name"),
-        F.col("player_last_name").alias("last_name"), "short_name", "fetched_at")
-
-
-def _status_rows(df: DataFrame) -> DataFrame:
-    return df.select(F.col("event").alias("gw"), "status_date", "bonus_added", "points",
-                     "fetched_at")
-
-
-def _history_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("entry").isNotNull() & F.col("event").isNotNull()).select(
-        F.col("entry").alias("team_id"), F.col("event").alias("gw"), "id", "points",
-        "total_points", "event_transfers", "points_on_bench", "fetched_at")
-
-
-def _points_rows(df: DataFrame) -> DataFrame:
-    return loads.player_points_candidates(df).select(
-        "player_id", "gw", "points", "minutes", "bonus", "fetched_at")
-
-
-def _doc_rows(df: DataFrame) -> DataFrame:
-    return df.select(
-        "source_file",
-        lineup_path_key(F.col("source_file"), 1).alias("league_id"),
-        lineup_path_key(F.col("source_file"), 2).alias("team_id"),
-        lineup_path_key(F.col("source_file"), 3).alias("gw"),
-        "picks", "fetched_at").where(F.col("league_id").isNotNull())
-
-
-def _swap_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("id").isNotNull()).select(
-        "league_id", F.col("id").alias("txn_id"), F.col("entry").alias("team_id"),
-        F.col("event").alias("gw"), F.col("element_in").alias("player_in_id"),
-        F.col("element_out").alias("player_out_id"), "kind", "result", "priority", "added",
-        "fetched_at")
-
-
-STATE_TABLES: dict[str, StateTable] = {s.name: s for s in (
-    StateTable("load_leagues", "leagues", ("league_id",), ("fetched_at",), _league_rows),
-    StateTable("load_league_entries", "league_entries", ("league_id", "team_id"),
-               ("fetched_at",), _entry_rows),
-    # Status items are kept as landed, every item once: no key.
-    StateTable("event_status_state", "event_status", None, (), _status_rows),
-    StateTable("load_team_history", "entry_history", ("team_id", "gw"), ("fetched_at", "id"),
-               _history_rows),
-    StateTable("load_player_points", "live_stats", ("player_id", "gw"),
-               ("fetched_at", "points"), _points_rows),
-    StateTable("lineup_docs_state", "lineup_docs", ("source_file",), ("fetched_at",), _doc_rows),
-    StateTable("swap_state", "swap_requests", ("txn_id",), ("fetched_at",), _swap_rows),
-)}
-
-
-def merge_rows(current: DataFrame | None, new_rows: DataFrame, state: StateTable) -> DataFrame:
-    """The state after merging ``new_rows`` (already in the table's shape)
-    into ``current``: per key, the row largest in the table's order."""
-    both = new_rows if current is None else current.unionByName(new_rows)
-    if state.keys is None:
-        # Keyless items are appended: new rows landed after the current ones.
-        return both
-    values = [c for c in both.columns if c not in state.keys]
-    return latest_per_key(both, state.keys, state.order, values).select(*both.columns)
-
-
 # --- outputs ---------------------------------------------------------------
 
 CANONICAL_OUTPUTS = ("load_leagues", "load_league_entries", "load_event_status", "load_players",
@@ -163,22 +76,15 @@ class Output:
 
 
 def _picks(t: dict[str, DataFrame]) -> DataFrame:
-    listed = t["load_league_entries"].select("league_id", "team_id")
-    docs = t["lineup_docs_state"].join(listed, ["league_id", "team_id"], "left_semi")
-    return (docs.select("league_id", "team_id", "gw", F.inline("picks"))
-            .select("league_id", "team_id", "gw", F.col("position").alias("slot"),
-                    F.col("element").alias("player_id")))
-
+    return loads.lineup_picks(t["lineup_docs_state"], t["load_league_entries"])
 
-_SWAP_COLUMNS = ("league_id", "txn_id", "team_id", "gw", "player_in_id", "player_out_id",
-                 "kind", "result", "priority", "added")
 
 BUILDERS: dict[str, Output] = {
     "load_event_status": Output(("event_status_state",), lambda t: t["event_status_state"].select(
         "gw", "status_date", "bonus_added", "points")),
     "load_players": Output(("player_pool",), lambda t: loads.load_players(t["player_pool"])),
     "load_lineups": Output(("lineup_docs_state", "load_league_entries"), _picks),
-    "load_swap_requests": Output(("swap_state",), lambda t: t["swap_state"].select(*_SWAP_COLUMNS)),
+    "load_swap_requests": Output(("swap_state",), lambda t: t["swap_state"].select(*SWAP_COLUMNS)),
     "team_points": Output(("load_team_history", "load_league_entries"), lambda t: standings.team_points(
         t["load_team_history"], t["load_league_entries"])),
     "bracket_points": Output(("team_points", "load_league_entries"), lambda t: standings.bracket_points(
@@ -371,15 +277,17 @@ class Refresh:
                         league_id: int | None) -> None:
         if league_id is not None:
             return
-        parts = [raw[t].select(F.lit(t).alias("t"), F.max("fetched_at").alias("m"))
-                 for t in TIMED_TABLES]
+        # The watermark is formatted by Spark in the session time zone, the
+        # zone in which the next run parses it back.
+        parts = [raw[t].select(F.lit(t).alias("t"), F.date_format(
+            F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")) for t in TIMED_TABLES]
         latest = parts[0]
         for p in parts[1:]:
             latest = latest.unionByName(p)
         new_mark = dict(mark)
         for row in latest.collect():
             if row["m"] is not None:
-                new_mark[row["t"]] = row["m"].isoformat(sep=" ")
+                new_mark[row["t"]] = row["m"]
         write_text(self.spark, f"{self.out}/state/watermark.json", json.dumps(new_mark))
 
 

@@ -103,16 +103,22 @@ def lineup_documents(lineup_docs: DataFrame) -> DataFrame:
                           ["league_id", "team_id", "gw", "picks", "fetched_at"])
 
 
-def load_lineups(lineup_docs: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per pick of the latest lineup document of each listed team and
-    gameweek. Captaincy and multiplier fields are dropped."""
+def lineup_picks(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per pick of the lineup documents (one per path, keys parsed)
+    of listed teams. Captaincy and multiplier fields are dropped."""
     listed = entries.select("league_id", "team_id")
-    docs = lineup_documents(lineup_docs).join(listed, ["league_id", "team_id"], "left_semi")
+    docs = documents.join(listed, ["league_id", "team_id"], "left_semi")
     return (docs.select("league_id", "team_id", "gw", F.inline("picks"))
             .select("league_id", "team_id", "gw",
                     F.col("position").alias("slot"), F.col("element").alias("player_id")))
 
 
+def load_lineups(lineup_docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per pick of the latest lineup document of each listed team and
+    gameweek. Captaincy and multiplier fields are dropped."""
+    return lineup_picks(lineup_documents(lineup_docs), entries)
+
+
 def load_swap_requests(swap_requests: DataFrame) -> DataFrame:
     """One row per swap request id, from its latest landed transactions
     document, whatever its result."""
@@ -124,27 +130,35 @@ def load_swap_requests(swap_requests: DataFrame) -> DataFrame:
         F.col("element_out").alias("player_out_id"), "kind", "result", "priority", "added")
 
 
+# Why a load sets a landed row aside: per table, the reason and the test.
+_REJECTIONS = {
+    "leagues": ("null_key", lambda: F.col("id").isNull()),
+    "league_entries": ("null_key", lambda: F.col("entry_id").isNull() | F.col("league_id").isNull()),
+    "entry_history": ("null_key", lambda: F.col("entry").isNull() | F.col("event").isNull()),
+    "swap_requests": ("null_key", lambda: F.col("id").isNull()),
+    "live_stats": ("bad_key", lambda: strict_long(F.col("element_key")).isNull()
+                   | live_file_gameweek(F.col("source_file")).isNull()),
+    "lineup_docs": ("bad_path", lambda: lineup_path_key(F.col("source_file"), 1).isNull()),
+}
+
+
+def rejected_of(table: str, df: DataFrame) -> DataFrame | None:
+    """The rows of landed table ``table`` that its load sets aside, as
+    ``source_table, reason, row`` (the row as JSON text); None when the
+    table's load sets nothing aside."""
+    if table not in _REJECTIONS:
+        return None
+    reason, cond = _REJECTIONS[table]
+    return df.where(cond()).select(
+        F.lit(table).alias("source_table"), F.lit(reason).alias("reason"),
+        F.to_json(F.struct(*df.columns)).alias("row"))
+
+
 def rejected(raw: dict[str, DataFrame]) -> DataFrame:
     """Every landed row that a load sets aside, with its table and reason, as
     ``source_table, reason, row`` (the row as JSON text). A row with several
     faults is listed once, under its first reason."""
-    parts = []
-
-    def add(table: str, reason: str, cond):
-        if table in raw:
-            df = raw[table]
-            parts.append(df.where(cond).select(
-                F.lit(table).alias("source_table"), F.lit(reason).alias("reason"),
-                F.to_json(F.struct(*df.columns)).alias("row")))
-
-    add("leagues", "null_key", F.col("id").isNull())
-    add("league_entries", "null_key", F.col("entry_id").isNull() | F.col("league_id").isNull())
-    add("entry_history", "null_key", F.col("entry").isNull() | F.col("event").isNull())
-    add("swap_requests", "null_key", F.col("id").isNull())
-    add("live_stats", "bad_key",
-        strict_long(F.col("element_key")).isNull()
-        | live_file_gameweek(F.col("source_file")).isNull())
-    add("lineup_docs", "bad_path", lineup_path_key(F.col("source_file"), 1).isNull())
+    parts = [rejected_of(t, raw[t]) for t in _REJECTIONS if t in raw]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
