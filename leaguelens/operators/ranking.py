@@ -36,13 +36,16 @@ def competition_rank(df: DataFrame, groups: Sequence[str], score: str,
     and leave a gap (1, 2, 2, 4). A null score is greater than nothing and
     smaller than nothing, so its rank is 1."""
     groups = list(groups)
-    counts = (df.where(F.col(score).isNotNull())
-              .groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n")))
-    above = (Window.partitionBy(*groups).orderBy(F.desc(score))
+    # Counted without a filter on the score, so this branch shares its input
+    # plan (and its shuffle) with ``df``; null scores sort last and never
+    # count as greater than a score.
+    counts = df.groupBy(*groups, score).agg(F.count(F.lit(1)).alias("_n"))
+    above = (Window.partitionBy(*groups).orderBy(F.desc_nulls_last(score))
              .rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select(
         *groups, score,
-        (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("long").alias(name))
+        F.when(F.col(score).isNull(), F.lit(1)).otherwise(
+            F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("long").alias(name))
     ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in groups + [score]], name)
     cond = None
     for c in groups + [score]:
