@@ -294,3 +294,10 @@ def refresh_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every canonical table and report of the snapshot, written as tables
     (and the reports as CSV) into a new output folder; returns the manifest."""
     return refresh.refresh_reports(spark, root)
+
+
+def transfer_report(spark: SparkSession, root: str) -> DataFrame:
+    """The swap impact report under the dashboard's headings, with the league
+    and request id in front; unscored swaps keep null scores."""
+    impact = _transfer_impact(Snapshot.open(spark, root))
+    return reports.transfer_report(impact.select("league_id", "txn_id", *reports.TRANSFER_COLUMNS))
