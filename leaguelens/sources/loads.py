@@ -89,6 +89,11 @@ def load_player_points(live_stats: DataFrame) -> DataFrame:
                           ["fetched_at", "points"], ["points", "minutes", "bonus", "fetched_at"])
 
 
+# A document is one path; the keys parsed from it come first so that the
+# deduplication sorts on integers and compares paths only between copies.
+DOCUMENT_KEY = ("league_id", "team_id", "gw", "source_file")
+
+
 def lineup_documents(lineup_docs: DataFrame) -> DataFrame:
     """Lineup documents with league, team and gameweek parsed from the path
     (rows whose path is not a lineup document are dropped), one per path:
@@ -99,8 +104,7 @@ def lineup_documents(lineup_docs: DataFrame) -> DataFrame:
         lineup_path_key(F.col("source_file"), 2).alias("team_id"),
         lineup_path_key(F.col("source_file"), 3).alias("gw"),
     ).where(F.col("league_id").isNotNull())
-    return latest_per_key(keyed, ["source_file"], ["fetched_at"],
-                          ["league_id", "team_id", "gw", "picks", "fetched_at"])
+    return latest_per_key(keyed, DOCUMENT_KEY, ["fetched_at"], ["picks", "fetched_at"])
 
 
 def lineup_picks(documents: DataFrame, entries: DataFrame) -> DataFrame:

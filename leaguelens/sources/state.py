@@ -87,7 +87,8 @@ STATE_TABLES: dict[str, StateTable] = {s.name: s for s in (
                _history_rows),
     StateTable("load_player_points", "live_stats", ("player_id", "gw"),
                ("fetched_at", "points"), _points_rows),
-    StateTable("lineup_docs_state", "lineup_docs", ("source_file",), ("fetched_at",), _doc_rows),
+    StateTable("lineup_docs_state", "lineup_docs", loads.DOCUMENT_KEY, ("fetched_at",),
+               _doc_rows),
     StateTable("swap_state", "swap_requests", ("txn_id",), ("fetched_at",), _swap_rows),
 )}
 
