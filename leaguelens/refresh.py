@@ -20,6 +20,11 @@ All outputs live in one folder:
 Merging is "latest landed version per key wins" over the union of the current
 state and the new rows, so it does not depend on batch order and applying the
 same rows twice changes nothing.
+
+An incremental run knows which gameweeks the new rows touch (at most one per
+gameweek of a season) and rebuilds only those gameweeks of the outputs keyed
+by gameweek, keeping the other rows of their current versions; outputs that
+depend on a changed dimension (team names, the player pool) are rebuilt whole.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -70,51 +75,150 @@ OUTPUTS = CANONICAL_OUTPUTS + REPORT_OUTPUTS
 
 @dataclass(frozen=True)
 class Output:
-    """How one output is built from the tables written before it."""
+    """How one output is built from the tables written before it.
+
+    ``build`` makes the whole output. An output with ``partial`` can instead
+    be brought up to date for a set of touched gameweeks: ``gw_inputs`` maps
+    each input to the shift from its touched gameweeks to the output's (a
+    swap of week G is scored with week G + 1, so new scores of week G touch
+    the swaps of G - 1), and ``partial(tables, gws)`` returns the fresh rows
+    of those gameweeks and the test that keeps every other old row. A change
+    in one of ``full_inputs`` (the dimensions) rebuilds the whole output."""
     reads: tuple[str, ...]
     build: Callable[[dict[str, DataFrame]], DataFrame]
+    gw_inputs: tuple[tuple[str, int], ...] = ()
+    full_inputs: tuple[str, ...] = ()
+    partial: Callable[[dict[str, DataFrame], list[int]], tuple[DataFrame, Column]] | None = None
 
 
 def _picks(t: dict[str, DataFrame]) -> DataFrame:
     return loads.lineup_picks(t["lineup_docs_state"], t["load_league_entries"])
 
 
+def _in(column: str, gws: list[int]) -> Column:
+    return F.col(column).isin(gws)
+
+
+def _brackets_of(gws: list[int]) -> list[tuple[str, int, int]]:
+    return [b for b in standings.DEFAULT_BRACKETS if any(b[1] <= g <= b[2] for g in gws)]
+
+
+def _bracket_partial(t: dict[str, DataFrame], gws: list[int]) -> tuple[DataFrame, Column]:
+    hit = _brackets_of(gws)
+    fresh = standings.bracket_points(t["team_points"], t["load_league_entries"],
+                                     brackets=hit or standings.DEFAULT_BRACKETS)
+    if not hit:
+        fresh = fresh.where(F.lit(False))
+    return fresh, ~F.col("bracket").isin([b[0] for b in hit])
+
+
+def _scored_gaps(picks: DataFrame, points: DataFrame, players: DataFrame) -> DataFrame:
+    return lineups.bench_gaps(lineups.scored_picks(picks, points, players))
+
+
 BUILDERS: dict[str, Output] = {
     "load_event_status": Output(("event_status_state",), lambda t: t["event_status_state"].select(
         "gw", "status_date", "bonus_added", "points")),
     "load_players": Output(("player_pool",), lambda t: loads.load_players(t["player_pool"])),
-    "load_lineups": Output(("lineup_docs_state", "load_league_entries"), _picks),
-    "load_swap_requests": Output(("swap_state",), lambda t: t["swap_state"].select(*SWAP_COLUMNS)),
-    "team_points": Output(("load_team_history", "load_league_entries"), lambda t: standings.team_points(
-        t["load_team_history"], t["load_league_entries"])),
-    "bracket_points": Output(("team_points", "load_league_entries"), lambda t: standings.bracket_points(
-        t["team_points"], t["load_league_entries"])),
-    "running_standings": Output(("team_points", "load_league_entries"),
-                                lambda t: standings.running_standings(
-                                    t["team_points"], t["load_league_entries"], ordered=False)),
-    "cumulative_points": Output(("team_points", "load_league_entries"),
-                                lambda t: standings.cumulative_points(
-                                    t["team_points"], t["load_league_entries"], ordered=False)),
-    "transfer_impact": Output(("load_swap_requests", "load_player_points", "load_players",
-                               "load_league_entries"),
-                              lambda t: transfers.transfer_impact(
-                                  t["load_swap_requests"], t["load_player_points"],
-                                  t["load_players"], t["load_league_entries"])),
+    "load_lineups": Output(
+        ("lineup_docs_state", "load_league_entries"), _picks,
+        gw_inputs=(("lineup_docs_state", 0),), full_inputs=("load_league_entries",),
+        partial=lambda t, g: (loads.lineup_picks(t["lineup_docs_state"].where(_in("gw", g)),
+                                                 t["load_league_entries"]), ~_in("gw", g))),
+    "load_swap_requests": Output(
+        ("swap_state",), lambda t: t["swap_state"].select(*SWAP_COLUMNS),
+        gw_inputs=(("swap_state", 0),),
+        partial=lambda t, g: (t["swap_state"].where(_in("gw", g)).select(*SWAP_COLUMNS),
+                              ~_in("gw", g))),
+    "team_points": Output(
+        ("load_team_history", "load_league_entries"),
+        lambda t: standings.team_points(t["load_team_history"], t["load_league_entries"]),
+        gw_inputs=(("load_team_history", 0),), full_inputs=("load_league_entries",),
+        partial=lambda t, g: (standings.team_points(t["load_team_history"].where(_in("gw", g)),
+                                                    t["load_league_entries"]), ~_in("gw", g))),
+    "bracket_points": Output(
+        ("team_points", "load_league_entries"),
+        lambda t: standings.bracket_points(t["team_points"], t["load_league_entries"]),
+        gw_inputs=(("team_points", 0),), full_inputs=("load_league_entries",),
+        partial=_bracket_partial),
+    "running_standings": Output(
+        ("team_points", "load_league_entries"),
+        lambda t: standings.running_standings(t["team_points"], t["load_league_entries"],
+                                              ordered=False),
+        gw_inputs=(("team_points", 0),), full_inputs=("load_league_entries",),
+        partial=lambda t, g: (standings.running_standings(
+            t["team_points"].where(_in("gw", g)), t["load_league_entries"], ordered=False),
+            ~_in("gw", g))),
+    "cumulative_points": Output(
+        ("team_points", "load_league_entries"),
+        lambda t: standings.cumulative_points(t["team_points"], t["load_league_entries"],
+                                              ordered=False),
+        gw_inputs=(("team_points", 0),), full_inputs=("load_league_entries",),
+        partial=lambda t, g: (standings.cumulative_points(
+            t["team_points"].where(_in("gw", g)), t["load_league_entries"], ordered=False),
+            ~_in("gw", g))),
+    "transfer_impact": Output(
+        ("load_swap_requests", "load_player_points", "load_players", "load_league_entries"),
+        lambda t: transfers.transfer_impact(t["load_swap_requests"], t["load_player_points"],
+                                            t["load_players"], t["load_league_entries"]),
+        gw_inputs=(("load_swap_requests", 0), ("load_player_points", -1)),
+        full_inputs=("load_players", "load_league_entries"),
+        partial=lambda t, g: (transfers.transfer_impact(
+            t["load_swap_requests"].where(_in("gw", g)), t["load_player_points"],
+            t["load_players"], t["load_league_entries"]), ~_in("waiver_gw", g))),
     "best_transfers": Output(("transfer_impact",), lambda t: transfers.best_transfers(
         t["transfer_impact"])),
     "worst_transfers": Output(("transfer_impact",), lambda t: transfers.worst_transfers(
         t["transfer_impact"])),
-    "bench_loss_by_position": Output(("load_lineups", "load_player_points", "load_players",
-                                      "load_league_entries"),
+    # Worst starter against best substitute per team, gameweek and position:
+    # kept so that new lineups or scores re-score only their gameweeks.
+    "bench_gaps_state": Output(
+        ("load_lineups", "load_player_points", "load_players"),
+        lambda t: _scored_gaps(t["load_lineups"], t["load_player_points"], t["load_players"]),
+        gw_inputs=(("load_lineups", 0), ("load_player_points", 0)), full_inputs=("load_players",),
+        partial=lambda t, g: (_scored_gaps(t["load_lineups"].where(_in("gw", g)),
+                                           t["load_player_points"].where(_in("gw", g)),
+                                           t["load_players"]), ~_in("gw", g))),
+    "bench_loss_by_position": Output(("bench_gaps_state", "load_league_entries"),
                                      lambda t: lineups.bench_loss_by_position(
-                                         lineups.bench_gaps(lineups.scored_picks(
-                                             t["load_lineups"], t["load_player_points"],
-                                             t["load_players"])),
-                                         t["load_league_entries"], ordered=False)),
+                                         t["bench_gaps_state"], t["load_league_entries"],
+                                         ordered=False)),
     "bench_loss_total": Output(("bench_loss_by_position",), lambda t: lineups.bench_loss_total(
         t["bench_loss_by_position"], ordered=False)),
 }
 
+# Build order: every output after the tables it reads.
+BUILD_ORDER = tuple(n for n in OUTPUTS if n not in STATE_TABLES and n != "bench_loss_by_position"
+                    and n != "bench_loss_total") + ("bench_gaps_state", "bench_loss_by_position",
+                                                    "bench_loss_total")
+
+
+def _same_names(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two versions of the team dimension list the same teams under
+    the same names."""
+    cols = ["league_id", "team_id", "team_name", "first_name", "last_name", "short_name"]
+    old, new = old.select(*cols), new.select(*cols)
+    return old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+
+
+def _touched(spec: Output, tt: dict[str, list[int] | None]) -> tuple[bool, list[int] | None]:
+    """Whether an output's inputs changed, and if only in some gameweeks,
+    which of the output's gameweeks (None: rebuild it whole)."""
+    if not any(r in tt for r in spec.reads):
+        return False, None
+    if spec.partial is None or any(r in tt for r in spec.full_inputs):
+        return True, None
+    gws: set[int] = set()
+    for name, shift in spec.gw_inputs:
+        if name in tt:
+            if tt[name] is None:
+                return True, None
+            gws |= {g + shift for g in tt[name]}
+    others = [r for r in spec.reads if r in tt and r not in dict(spec.gw_inputs)]
+    if others:
+        return True, None
+    return True, sorted(gws)
+
 
 # --- the job ---------------------------------------------------------------
 
@@ -175,9 +279,11 @@ class Refresh:
         mark = self.watermark() if incremental else {}
         raw = self._landed(root, upto, mark, league_id)
         tables: dict[str, DataFrame] = {"player_pool": raw["player_pool"]}
-        # A resumed run cannot tell which of its finished inputs changed, so
-        # it treats all of them as changed.
-        changed: set[str] = {"player_pool"} | set(done)
+        # Changed inputs and outputs of this run: name -> the gameweeks that
+        # changed, or None when it changed as a whole. A resumed run cannot
+        # tell what its finished steps changed, so they count as whole.
+        tt: dict[str, list[int] | None] = {"player_pool": None}
+        tt.update({n: None for n in done})
         manifest: dict[str, int] = {}
 
         def finish(name: str, df: DataFrame | None, csv: bool = False) -> None:
@@ -219,32 +325,64 @@ class Refresh:
                     finish(state.name, None)
                     continue
                 current = self.store.read(state.name)
-            changed.add(state.name)
+                tt[state.name] = self._touched_gameweeks(state.name, current, new_rows)
+            else:
+                tt[state.name] = None
             finish(state.name, merge_rows(current, new_rows, state))
+            if (state.name == "load_league_entries" and current is not None
+                    and _same_names(current, tables[state.name])):
+                # Only fetch times moved: no report sees a difference.
+                del tt[state.name]
 
         # 2. outputs built from written tables, in dependency order.
-        for name in OUTPUTS:
-            if name in STATE_TABLES:
-                continue
+        for name in BUILD_ORDER:
             if name in done:
                 finish(name, None)
                 continue
             spec = BUILDERS[name]
-            if incremental and self.store.exists(name) and not (set(spec.reads) & changed):
+            exists = self.store.exists(name)
+            changed, gws = _touched(spec, tt)
+            if incremental and exists and not changed:
+                finish(name, None)
+                continue
+            if incremental and exists and gws is not None:
+                fresh, keep = spec.partial(tables, gws)
+                df = self.store.read(name).where(keep).unionByName(fresh)
+            else:
+                gws = None
+                df = spec.build(tables)
+            if name == "load_players" and incremental and exists and self._same_rows(name, df):
                 finish(name, None)
                 continue
-            df = spec.build(tables)
             if league_id is not None and "league_id" in df.columns:
                 df = df.where(F.col("league_id") == league_id)
-            changed.add(name)
+            tt[name] = gws
             finish(name, df, csv=name in REPORT_OUTPUTS)
 
-        if all(n in done for n in OUTPUTS):
+        if all(n in done for n in BUILD_ORDER):
             self._save_watermark(raw, mark, league_id)
             write_text(spark, f"{self._run_dir(run_id)}/complete", "{}")
         rows = [(n, int(manifest[n])) for n in OUTPUTS if n in manifest]
         return spark.createDataFrame(rows, MANIFEST)
 
+    def _touched_gameweeks(self, name: str, current: DataFrame,
+                           new_rows: DataFrame) -> list[int] | None:
+        """Gameweeks whose rows a merge of ``new_rows`` can change: those of
+        the new rows and, where the gameweek is not part of the key, those
+        the replaced rows had. At most one per gameweek of a season."""
+        state = STATE_TABLES[name]
+        if state.keys is None or "gw" not in new_rows.columns:
+            return None
+        gws = new_rows.select("gw")
+        if "gw" not in state.keys:
+            gws = gws.unionByName(current.join(new_rows.select(*state.keys).distinct(),
+                                               list(state.keys), "left_semi").select("gw"))
+        return sorted(r["gw"] for r in gws.distinct().collect() if r["gw"] is not None)
+
+    def _same_rows(self, name: str, df: DataFrame) -> bool:
+        old = self.store.read(name)
+        return old.exceptAll(df).isEmpty() and df.exceptAll(old).isEmpty()
+
     def _rows_of_run(self, name: str, version: int | None, league_id: int | None) -> int | None:
         if version is None:
             return None

@@ -81,3 +81,43 @@ def test_incremental_refresh_equals_a_full_one(spark, small, scratch):
     inc = _manifest(refresh.incremental_refresh(spark, small, out))
     assert inc == want
     assert _tables(spark, out) == _tables(spark, whole)
+
+
+def _write_snapshot(spark, folder, tables):
+    from builders import frame
+
+    from leaguelens import schemas
+    for t in schemas.RAW_TABLES:
+        frame(spark, t, tables.get(t, [])).coalesce(1).write.parquet(f"{folder}/{t}.parquet")
+
+
+def test_incremental_refresh_rebuilds_only_touched_gameweeks(spark, scratch, monkeypatch):
+    from builders import entry, history, league, lineup, live, pick, player, status, swap
+
+    snap = f"{scratch}/snap"
+    _write_snapshot(spark, snap, {
+        "leagues": [league(1)],
+        "league_entries": [entry(1, 10, "Made-up FC", "Ann"), entry(1, 11, "Other FC", "Bob")],
+        "event_status": [status(3, fetched=8)],
+        "player_pool": [player(p, f"P{p}", 3) for p in range(100, 104)],
+        "entry_history": [history(1, 10, 1, 5, 5), history(2, 11, 1, 7, 7),
+                          history(3, 10, 2, 4, 9, fetched=6), history(4, 11, 2, 1, 8, fetched=6),
+                          history(3, 10, 2, 6, 11, fetched=9)],          # bonus revision
+        "live_stats": [live(100, 2, 3), live(101, 2, 1), live(100, 3, 2, fetched=7),
+                       live(101, 3, 9, fetched=7), live(101, 2, 4, fetched=9)],
+        "swap_requests": [swap(1, 1, 10, 1, 100, 101), swap(2, 1, 11, 2, 101, 100, fetched=6)],
+        "lineup_docs": [lineup(1, 10, 2, [pick(100, 1), pick(101, 12)]),
+                        lineup(1, 11, 3, [pick(101, 1), pick(100, 12)], fetched=7)],
+    })
+    want = _manifest(refresh.refresh_reports(spark, snap, f"{scratch}/whole"))
+    out = f"{scratch}/inc"
+    refresh.refresh_reports(spark, snap, out, upto="2024-05-01 16:00:00")
+    whole_builds = []
+    for name in ("team_points", "running_standings", "transfer_impact", "bench_gaps_state"):
+        spec = refresh.BUILDERS[name]
+        monkeypatch.setitem(refresh.BUILDERS, name, refresh.Output(
+            spec.reads, lambda t, n=name, b=spec.build: whole_builds.append(n) or b(t),
+            spec.gw_inputs, spec.full_inputs, spec.partial))
+    assert _manifest(refresh.incremental_refresh(spark, snap, out)) == want
+    assert whole_builds == []
+    assert _tables(spark, out) == _tables(spark, f"{scratch}/whole")
