@@ -19,6 +19,11 @@ from leaguelens.functions.columns import FIRST_BENCH_SLOT, decode_position
 DISTINCT_RSD = 0.005
 
 
+def _last(*cols: str):
+    """Ascending sort keys with nulls last, as the reports list them."""
+    return [F.asc_nulls_last(c) for c in cols]
+
+
 def scored_picks(picks: DataFrame, player_points: DataFrame, players: DataFrame) -> DataFrame:
     """Picks with that gameweek's score and the footballer's position label;
     picks without a score row are dropped."""
@@ -51,7 +56,7 @@ def bench_loss_by_position(gaps: DataFrame, entries: DataFrame, ordered: bool =
     names = entries.select("league_id", "team_id", F.col("first_name").alias("name"))
     out = (losses.join(names, ["league_id", "team_id"], "left")
            .select("league_id", "team_id", "name", "player_type", "pts_lost"))
-    return out.orderBy("league_id", "name", "pts_lost") if ordered else out
+    return out.orderBy(*_last("league_id", "name", "pts_lost")) if ordered else out
 
 
 def bench_loss_total(by_position: DataFrame, ordered: bool = True) -> DataFrame:
@@ -59,7 +64,7 @@ def bench_loss_total(by_position: DataFrame, ordered: bool = True) -> DataFrame:
     first name are merged."""
     out = (by_position.groupBy("league_id", "name")
            .agg(F.sum("pts_lost").cast("long").alias("bench_pts")))
-    return out.orderBy("league_id", "bench_pts") if ordered else out
+    return out.orderBy(*_last("league_id", "bench_pts")) if ordered else out
 
 
 def bench_loss_by_team(by_position: DataFrame) -> DataFrame:

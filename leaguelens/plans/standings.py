@@ -71,7 +71,8 @@ def bracket_leaderboard(bracket_pts: DataFrame, ordered: bool = True) -> DataFra
     ranked = competition_rank(bracket_pts, ["league_id", "bracket"], "points", "place")
     out = ranked.select("league_id", "bracket", "team_id", "img", "team_name", "full_name",
                         "points", "place")
-    return out.orderBy("league_id", "bracket", F.desc("points")) if ordered else out
+    return (out.orderBy(F.asc_nulls_last("league_id"), F.asc_nulls_last("bracket"),
+                        F.desc_nulls_last("points")) if ordered else out)
 
 
 def bracket_winners(bracket_pts: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def running_standings(points: DataFrame, entries: DataFrame,
     names = entries.select("league_id", "team_id", F.col("first_name").alias("name"))
     out = (ranked.join(names, ["league_id", "team_id"], "left")
            .select("league_id", "team_id", "name", "gw", "pos"))
-    return out.orderBy("gw") if ordered else out
+    return out.orderBy(F.asc_nulls_last("gw")) if ordered else out
 
 
 def standings_timeline(standings: DataFrame) -> DataFrame:
@@ -102,7 +103,8 @@ def cumulative_points(points: DataFrame, entries: DataFrame, ordered: bool = Tru
     names = entries.select("league_id", "team_id", F.col("first_name").alias("name"))
     out = (points.join(names, ["league_id", "team_id"], "left")
            .select("league_id", "team_id", "name", "gw", F.col("total_points").alias("points")))
-    return out.orderBy("league_id", "gw", F.desc("points")) if ordered else out
+    return (out.orderBy(F.asc_nulls_last("league_id"), F.asc_nulls_last("gw"),
+                        F.desc_nulls_last("points")) if ordered else out)
 
 
 def final_standings(points: DataFrame, entries: DataFrame, current: DataFrame) -> DataFrame:
