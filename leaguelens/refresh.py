@@ -72,6 +72,9 @@ REPORT_OUTPUTS = ("team_points", "bracket_points", "running_standings", "cumulat
                   "bench_loss_by_position", "bench_loss_total")
 OUTPUTS = CANONICAL_OUTPUTS + REPORT_OUTPUTS
 
+# The table of landed rows set aside by the loads.
+QUARANTINE = "quarantine"
+
 
 @dataclass(frozen=True)
 class Output:
@@ -334,6 +337,14 @@ class Refresh:
                 # Only fetch times moved: no report sees a difference.
                 del tt[state.name]
 
+        # Landed rows whose keys do not parse, kept once each with the table
+        # and the reason, so that bad input stays visible.
+        if QUARANTINE not in done:
+            set_aside = loads.rejected(raw)
+            if incremental and self.store.exists(QUARANTINE):
+                set_aside = self.store.read(QUARANTINE).unionByName(set_aside)
+            finish(QUARANTINE, set_aside.distinct())
+
         # 2. outputs built from written tables, in dependency order.
         for name in BUILD_ORDER:
             if name in done:
@@ -359,7 +370,7 @@ class Refresh:
             tt[name] = gws
             finish(name, df, csv=name in REPORT_OUTPUTS)
 
-        if all(n in done for n in BUILD_ORDER):
+        if all(n in done for n in BUILD_ORDER + (QUARANTINE,)):
             self._save_watermark(raw, mark, league_id)
             write_text(spark, f"{self._run_dir(run_id)}/complete", "{}")
         rows = [(n, int(manifest[n])) for n in OUTPUTS if n in manifest]

@@ -121,3 +121,17 @@ def test_incremental_refresh_rebuilds_only_touched_gameweeks(spark, scratch, mon
     assert _manifest(refresh.incremental_refresh(spark, snap, out)) == want
     assert whole_builds == []
     assert _tables(spark, out) == _tables(spark, f"{scratch}/whole")
+
+
+def test_refresh_keeps_unparseable_rows_in_quarantine(spark, scratch):
+    from builders import entry, live
+
+    snap = f"{scratch}/snap"
+    _write_snapshot(spark, snap, {
+        "league_entries": [entry(1, 10, "Made-up FC", "Ann")],
+        "live_stats": [live(7, 2, 3), live(0, 2, 1, key="seven"), live(8, 2, 1, key="8x")],
+    })
+    manifest = _manifest(refresh.refresh_reports(spark, snap, f"{scratch}/out"))
+    assert manifest["load_player_points"] == 1
+    q = refresh.Refresh(spark, f"{scratch}/out").store.read(refresh.QUARANTINE)
+    assert rows(q, "source_table", "reason") == [("live_stats", "bad_key")] * 2
