@@ -14,8 +14,9 @@ All outputs live in one folder:
   complete once its ledger entry exists; the entry names the table version
   the run wrote. A stopped run is resumed by skipping the outputs in its
   ledger and reading their recorded versions.
-* ``state/watermark.json``: the latest ``fetched_at`` consumed per landed
-  table, so an incremental refresh reads only rows landed since.
+* ``state/watermark-<n>.json``: the latest ``fetched_at`` consumed per
+  landed table after each completed run (the largest ``n`` is current), so an
+  incremental refresh reads only rows landed since.
 
 Merging is "latest landed version per key wins" over the union of the current
 state and the new rows, so it does not depend on batch order and applying the
@@ -256,9 +257,18 @@ class Refresh:
                 return run_id
         return None
 
+    def _watermarks(self) -> list[int]:
+        names = list_names(self.spark, f"{self.out}/state")
+        return sorted(int(n[len("watermark-"):-len(".json")]) for n in names
+                      if n.startswith("watermark-") and n.endswith(".json"))
+
     def watermark(self) -> dict[str, str]:
-        text = read_text(self.spark, f"{self.out}/state/watermark.json")
-        return json.loads(text) if text else {}
+        """The watermark of the last completed run (empty before any)."""
+        marks = self._watermarks()
+        if not marks:
+            return {}
+        return json.loads(read_text(self.spark,
+                                    f"{self.out}/state/watermark-{marks[-1]:09d}.json"))
 
     # run ---------------------------------------------------------------
     def run(self, root: str, *, run_id: str | None = None, upto: str | None = None,
@@ -437,7 +447,9 @@ class Refresh:
         for row in latest.collect():
             if row["m"] is not None:
                 new_mark[row["t"]] = row["m"]
-        write_text(self.spark, f"{self.out}/state/watermark.json", json.dumps(new_mark))
+        marks = self._watermarks()
+        n = (marks[-1] + 1) if marks else 1
+        write_text(self.spark, f"{self.out}/state/watermark-{n:09d}.json", json.dumps(new_mark))
 
 
 def _out(spark: SparkSession, out: str | None) -> str:

@@ -38,18 +38,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small text file (a ledger entry or a watermark), replacing it.
-    The text goes to a temporary name first and is renamed into place, so a
-    reader sees the old text or the new one, never a part."""
+    """Writes a small new text file (a ledger entry or a watermark). The text
+    goes to a temporary name first and is renamed into place, so a reader
+    sees the whole file or none. An existing file is never replaced: every
+    entry gets a path of its own."""
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
+    if fs.exists(p):
+        raise FileExistsError(path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
