@@ -141,30 +141,49 @@ def stream_swap_requests(spark: SparkSession, landing: str, out: str | None = No
 
 # --- reports -------------------------------------------------------------------
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def stream_running_standings(spark: SparkSession, landing: str, out: str | None = None,
                              available_now: bool = True) -> DataFrame:
     """Keeps league positions per gameweek current as team history lands.
-    A revised score re-ranks every team of its gameweek, so each batch
-    re-ranks the gameweeks it touches."""
+    A revised score can move every team of its league in that gameweek, so
+    each batch re-ranks exactly the (league, gameweek) pairs of the teams it
+    touches; a league's other gameweeks and other leagues stay as they are."""
     out = _out(spark, out, "running-standings")
     entries = loads.load_league_entries(read_landed(spark, landing, "league_entries"))
     history = MergeTarget(spark, f"{out}/tables", "load_team_history")
     store = history.store
+    name = "running_standings"
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         batch = batch.persist()
         history.merge(batch)
-        touched = _gws(batch, "load_team_history")
-        weeks = history.read().join(F.broadcast(touched), "gw", "left_semi")
-        fresh = standings.running_standings(standings.team_points(weeks, entries), entries,
-                                            ordered=False)
-        replace_gameweeks(store, "running_standings", fresh, touched)
+        rows = STATE_TABLES["load_team_history"].candidates(batch)
+        pairs = (standings.team_points(rows, entries).select("league_id", "gw").distinct()
+                 .persist())
+        touched = pairs.select("gw").distinct()
+        weeks = standings.team_points(
+            history.read().join(F.broadcast(touched), "gw", "left_semi"), entries)
+        weeks = weeks.join(pairs, _null_safe(weeks, pairs, ("league_id", "gw")), "left_semi")
+        fresh = standings.running_standings(weeks, entries, ordered=False)
+        if store.exists(name):
+            old = store.read(name)
+            fresh = old.join(pairs, _null_safe(old, pairs, ("league_id", "gw")),
+                             "left_anti").unionByName(fresh)
+        store.write(name, fresh)
+        pairs.unpersist()
         batch.unpersist()
 
     run_stream(landed_stream(spark, landing, "entry_history"), handle,
                f"{out}/checkpoints/running-standings", available_now)
-    if store.exists("running_standings"):
-        return store.read("running_standings")
+    if store.exists(name):
+        return store.read(name)
     return standings.running_standings(standings.team_points(
         _empty_state(spark, "load_team_history"), entries), entries, ordered=False)
 
