@@ -13,7 +13,7 @@ from leaguelens import refresh
 from leaguelens.plans import lineups, quality, reports, season, standings, transfers
 from leaguelens.sources import reports_io
 from leaguelens.sources.snapshot import Snapshot
-from leaguelens.sources.store import TableStore, shared_work_dir
+from leaguelens.sources.store import TableStore, materialize, shared_work_dir
 
 
 # --- canonical loads -------------------------------------------------------
@@ -276,13 +276,25 @@ def create_table_if_absent(spark: SparkSession, root: str, store_root: str | Non
 
 def export_dashboard_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes every league's dashboard files under ``out`` (one folder per
-    league) and returns one row per file: league, file name, rows."""
+    league) and returns one row per file: league, file name, rows.
+
+    The six file groups are six write jobs; the tables they share (the team
+    dimension, the weekly team series, the swap impact and the bench losses)
+    are written once to the shared checkpoint folder first, so each is
+    computed once instead of once per group."""
     snap = Snapshot.open(spark, root)
-    impact = _transfer_impact(snap)
-    by_position = _bench_by_position(snap, False)
+    entries = materialize(spark, snap.entries, "dashboard-entries")
+    points = materialize(spark, standings.team_points(snap.team_history, entries),
+                         "dashboard-points")
+    impact = materialize(spark, transfers.transfer_impact(
+        snap.transactions, snap.player_points, snap.players, entries), "dashboard-impact")
+    gaps = lineups.bench_gaps(lineups.scored_picks(snap.picks, snap.player_points, snap.players))
+    by_position = materialize(spark, lineups.bench_loss_by_position(gaps, entries, ordered=False),
+                              "dashboard-bench")
     groups = reports.dashboard_groups(
-        _bracket_points(snap), _running_standings(snap, False),
-        standings.cumulative_points(_team_points(snap), snap.entries, ordered=False),
+        standings.bracket_points(points, entries),
+        standings.running_standings(points, entries, ordered=False),
+        standings.cumulative_points(points, entries, ordered=False),
         impact, transfers.best_transfers(impact), transfers.worst_transfers(impact),
         by_position, lineups.bench_loss_total(by_position, ordered=False))
     return reports.write_dashboard_files(spark, groups, out or shared_work_dir(spark, "dashboard"))

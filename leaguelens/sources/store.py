@@ -84,6 +84,15 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Writes ``df`` once as Parquet to a fresh folder under the shared
+    checkpoint folder and returns it read back: later jobs read the written
+    rows instead of recomputing them, and the lineage is cut there."""
+    path = shared_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Makes ``DataFrame.checkpoint`` usable: keeps the session's shared
     checkpoint folder, or (local mode only) creates one when none is set."""
