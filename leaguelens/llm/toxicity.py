@@ -24,7 +24,8 @@ from leaguelens.llm.sampling import about, held_out
 from leaguelens.llm.text import schema_with, slices
 from leaguelens.sources.store import materialize
 
-STEM_LETTERS = 5
+#: Letters of the word starts that stand for all words with that start.
+STEMS = (4, 5)
 NEIGHBOURS = 15
 BLOCK = 64
 #: Weight of the examples' overall share of toxic ones among the votes.
@@ -34,13 +35,11 @@ REMEMBERED = 500_000
 
 
 def terms_of_word(raw: str) -> tuple[str, ...]:
-    """The word in lower case without signs at its ends, and the start of a longer one."""
+    """The word in lower case without signs at its ends, and its starts."""
     word = raw.lower()
     if not word.isalpha():
         word = word.strip("".join({c for c in word if not c.isalpha()}))
-    if len(word) > STEM_LETTERS:
-        return word, word[:STEM_LETTERS] + "*"
-    return (word,) if word else ()
+    return (word, *(word[:n] + "*" for n in STEMS if len(word) > n)) if word else ()
 
 
 class TermMemory(dict):
