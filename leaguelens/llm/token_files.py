@@ -33,8 +33,11 @@ REMEMBERED = 300_000
 
 SEGMENT = "part long, segment long, start long, doc_ids array<long>, ends array<long>, chunks array<binary>, goes_on array<binary>, ranks array<binary>"
 
-#: White space and the word after it: tokens never cross the end of a word.
-PIECE = re.compile(r"\s*\S+|\s+")
+#: A plain word with the blank before it, or white space and what follows up to
+#: the next. No token crosses the end of such a piece.
+PIECE = re.compile(r" ?[^\W\d_]+(?![^\s.,!?|])|\s*\S+|\s+")
+#: How the vocabulary writes a blank.
+BLANK = "\u0120"
 #: Signs that Python takes for white space and the tokenizer does not.
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 
@@ -91,18 +94,31 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_word[[k for token, k in self.tokenizer.get_vocab().items() if token[0] == BLANK]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes new pieces; plain words go many at a time, and their ids are
+        parted where a token opens with the blank."""
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        others = list(pieces.difference(words))
+        self.known.update(zip(others, self._ids(others)))
+        ids = self._ids(["".join(words[at:at + 128]) for at in range(0, len(words), 128)])
+        ids = np.frombuffer(b"".join(ids), "<u4")
+        cuts = (4 * np.flatnonzero(self.opens_word[ids])).tolist() + [4 * len(ids)]
+        data = ids.tobytes()
+        self.known.update(zip(words, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """For each text its ids as little-endian 32-bit integers; null is empty."""
         pieces = [[] if not t or ODD_SPACE.search(t) else PIECE.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(set().union(*pieces) - self.known.keys())
         out = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
         for k, text in enumerate(texts):
             if text and not pieces[k]:
