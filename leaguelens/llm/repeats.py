@@ -1,10 +1,10 @@
 """Removes passages that an earlier document holds already.
 
 Equal passages are found by recompression. Words are symbols; in each round,
-every pair of neighbours whose names fall on different sides becomes one symbol,
-and at last each run of equal symbols becomes one. What merges depends on the
-names alone, so two equal passages come out as equal symbols but for a few words
-at their ends. A name is a hash of what it stands for: all tasks agree on the
+every pair of neighbours whose names fall on different sides becomes one symbol.
+A run of equal symbols never merges within itself, so it looks the same wherever
+a passage cuts it, and is named once. What merges depends on the names alone, so
+two equal passages come out as equal symbols but for a few words at their ends. A name is a hash of what it stands for: all tasks agree on the
 names without a dictionary. Only around symbols that several documents share are
 all windows of the wanted length compared, which decides what is a repeat.
 """
@@ -23,16 +23,17 @@ from leaguelens.llm.text import Words, joined, mixed, schema_with, slices, windo
 from leaguelens.sources.store import materialize
 
 #: Rounds in which pairs merge. After three, a symbol has 8 words at most, and
-#: equal passages of 50 words agree on 20 words or more in their middle.
+#: equal passages of 50 words agree on all but 7 words at each end: on 36 words,
+#: and so on five whole symbols or more.
 ROUNDS = 3
 #: Bits of the table of shared symbols; symbols that meet in one only cost time.
 SHARED_BITS = 1 << 26
 
 
 def symbols(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbols that tell passages apart: their names, first words and the
-    words behind them. Of three neighbours, at least the one of smallest name
-    is among them, and every run is."""
+    """Names for some groups of three neighbouring symbols, with their first
+    words and the words behind them. Of any three such groups that follow each
+    other, the one of smallest name is among them."""
     start = np.arange(len(names))
     for step in range(ROUNDS):
         side = (mixed(names + np.uint64(step + 1)) & np.uint64(1)).astype(bool)
@@ -42,20 +43,13 @@ def symbols(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         left = np.ones(len(names), bool)
         left[merge + 1] = False
         names, start = names[left], start[left]
-    of = row[start]
-    new = np.append(True, (names[1:] != names[:-1]) | (of[1:] != of[:-1]))[:len(names)]
-    first = np.flatnonzero(new)
-    run = np.diff(np.append(first, len(names))) > 1
-    names, start, of = names[first], start[first], of[first]
-    names = np.where(run, mixed(names + np.uint64(97)), names)
-    end = np.append(start[1:], len(row))
-    chosen = run.copy()
+    end = np.append(start[1:], len(row))[:len(start)]
+    names, first = windows(names, row[start], 3)
+    start, end = start[first], end[first + 2]
+    chosen = np.zeros(len(names), bool)
     if len(names) >= 3:
-        three = np.stack([names[:-2], names[1:-1], names[2:]])
-        inside = np.flatnonzero(of[:-2] == of[2:])
-        chosen[inside + three[:, inside].argmin(0)] = True
-    for text_edge in (np.append(True, of[1:] != of[:-1]), np.append(of[1:] != of[:-1], True)):
-        chosen |= text_edge[:len(names)]
+        inside = np.flatnonzero(row[start[:-2]] == row[start[2:]])
+        chosen[inside + np.stack([names[:-2], names[1:-1], names[2:]])[:, inside].argmin(0)] = True
     return names[chosen], start[chosen], end[chosen]
 
 
