@@ -26,8 +26,10 @@ from leaguelens.sources.store import materialize
 #: equal passages of 50 words agree on all but 7 words at each end: on 36 words,
 #: and so on five whole symbols or more.
 ROUNDS = 3
-#: Bits of the table of shared symbols; symbols that meet in one only cost time.
-SHARED_BITS = 1 << 26
+#: Bits of the table of shared symbols, and the parts of a name that each set one.
+#: A symbol whose bits others have set only costs time.
+SHARED_BITS = 1 << 27
+PARTS = (0, 18, 36)
 
 
 def symbols(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +56,8 @@ def symbols(names: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
-    """A table of bits, set for the names of symbols in several documents."""
+    """A Bloom filter of the names of symbols in several documents, of the same
+    size for any number of documents."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
@@ -69,9 +72,9 @@ def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
 
     found = docs.select("key", "text").mapInArrow(find, "name long, low long, high long")
     shared = found.groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    cell = F.expr(f"pmod(name, {SHARED_BITS}) div 32").alias("cell")
-    bit = F.expr(f"shiftleft(1L, cast(pmod(name, {SHARED_BITS}) % 32 as int))").alias("bit")
-    table = shared.select(cell, bit).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    place = F.explode(F.array(*(F.pmod(F.shiftright("name", part), F.lit(SHARED_BITS)) for part in PARTS))).alias("place")
+    cells = shared.select(place).select(F.expr("place div 32").alias("cell"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
+    table = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
     rows = table.toArrow()
     cells = np.zeros(SHARED_BITS // 32, np.uint32)
     cells[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
@@ -129,8 +132,10 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             words = words.only(words.counts() >= size)
             names = words.names()
             found, start, end = symbols(names, words.row)
-            bit = found.view(np.int64) % SHARED_BITS
-            hit = (shared.value[bit >> 5] >> (bit & 31).astype(np.uint32)) & 1 > 0
+            hit = np.ones(len(found), bool)
+            for part in PARTS:
+                place = (found.view(np.int64) >> part) % SHARED_BITS
+                hit &= (shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & 1 > 0
             names, at = windows(names, words.row, size)
             near = _near(start[hit], end[hit], size, len(words.row))[at]
             names, at = names[near], at[near]
