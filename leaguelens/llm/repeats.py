@@ -16,11 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaguelens.llm.text import Words, joined, mixed, schema_with, slices, windows, words_of
-from leaguelens.sources.store import materialize
 
 #: Rounds in which pairs merge. After three, a symbol has 8 words at most, and
 #: equal passages of 50 words agree on all but 7 words at each end: on 36 words,
@@ -82,10 +81,10 @@ def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _near(start: np.ndarray, end: np.ndarray, size: int, words: int) -> np.ndarray:
-    """Marks the first words of all windows that meet one of the ranges."""
+    """Marks the first words of all windows that hold one of the ranges."""
     change = np.zeros(words + 1, np.int64)
-    np.add.at(change, np.maximum(start - size + 1, 0), 1)
-    np.add.at(change, end, -1)
+    np.add.at(change, np.maximum(end - size, 0), 1)
+    np.add.at(change, start + 1, -1)
     return np.cumsum(change[:-1]) > 0
 
 
@@ -126,7 +125,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows near shared symbols. If a slice holds a window several times,
-        all but that of the smallest id are repeats for certain (window null)."""
+        all but that of the smallest id are repeats for certain."""
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             words = words.only(words.counts() >= size)
@@ -151,15 +150,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             key, low, high = _runs(keys[certain], at[certain])
             opened = ~certain
             yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.nulls(len(key), pa.int64()), pa.array(names[opened].view(np.int64))]),
+                [pa.array(np.arange(len(key) + int(opened.sum())) < len(key)), pa.array(np.concatenate([key, names[opened].view(np.int64)])),
                  pa.array(np.concatenate([np.zeros(len(key), np.int64), ids[opened]])), pa.array(np.concatenate([key, keys[opened]])),
                  pa.array(np.concatenate([low, at[opened]]).astype(np.int32)), pa.array(np.concatenate([high, at[opened]]).astype(np.int32))],
-                ["window", "id", "key", "low", "high"])
+                ["certain", "window", "id", "key", "low", "high"])
 
-    found = materialize(spark, keyed.mapInArrow(compare, "window long, id long, key long, low int, high int"), "windows")
-    first = found.where("window is not null").groupBy("window").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    later = found.join(first.select("window", "least"), "window").where("least < id")
-    covers = found.where("window is null").select("key", "low", "high").unionAll(later.select("key", "low", "high"))
+    found = keyed.mapInArrow(compare, "certain boolean, window long, id long, key long, low int, high int")
+    # A window comes once from each slice at most, however many documents hold it.
+    least = F.min("id").over(Window.partitionBy("certain", "window"))
+    covers = found.withColumn("least", least).where("certain or least < id").select("key", "low", "high")
     covers = covers.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("_covers"))  # by document
 
     columns = docs.columns
