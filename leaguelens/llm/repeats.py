@@ -62,14 +62,14 @@ def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
             words = words_of(batch.column("text"))
             words = words.only(words.counts() >= size)
             names, start, _ = symbols(words.names(), words.row)
-            key = batch.column("key").to_numpy()[words.row[start]]
-            order = np.lexsort((key, names))
-            names, key = names[order], key[order]
+            ids = batch.column("id").to_numpy()[words.row[start]]
+            order = np.lexsort((ids, names))
+            names, ids = names[order], ids[order]
             first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
             last = np.append(first[1:], len(names)) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(names[first].view(np.int64)), pa.array(key[first]), pa.array(key[last[:len(first)]])], ["name", "low", "high"])
+            yield pa.RecordBatch.from_arrays([pa.array(names[first].view(np.int64)), pa.array(ids[first]), pa.array(ids[last[:len(first)]])], ["name", "low", "high"])
 
-    found = docs.select("key", "text").mapInArrow(find, "name long, low long, high long")
+    found = docs.select("id", "text").mapInArrow(find, "name long, low long, high long")
     shared = found.groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     place = F.explode(F.array(*(F.pmod(F.shiftright("name", part), F.lit(SHARED_BITS)) for part in PARTS))).alias("place")
     cells = shared.select(place).select(F.expr("place div 32").alias("cell"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
@@ -88,11 +88,11 @@ def _near(start: np.ndarray, end: np.ndarray, size: int, words: int) -> np.ndarr
     return np.cumsum(change[:-1]) > 0
 
 
-def _runs(key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of one document that start at consecutive words, as ranges."""
-    first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(key) != 0))[:len(at)])
+    first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(row) != 0))[:len(at)])
     last = np.append(first[1:], len(at))[:len(first)] - 1
-    return key[first], at[first], at[last]
+    return row[first], at[first], at[last]
 
 
 def _kept(words: Words, covered: np.ndarray) -> pa.Array:
@@ -118,9 +118,9 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
     """
     spark = docs.sparkSession
     docs = docs.drop("n_words", "n_removed")
-    narrow = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text).alias("text"))
-    # Rows of equal id and text have one key; rows of equal id and other text don't.
-    keyed = narrow.withColumn("key", F.xxhash64("id", "text"))
+    own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
+    form = F.pmod(F.xxhash64(text), F.lit(1 << 20)).cast("int")  # parts rows of equal id and other text
+    keyed = docs.select(own_id.alias("id"), form.alias("form"), F.col(text).alias("text"))
     shared = spark.sparkContext.broadcast(_shared_symbols(keyed, size))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,30 +139,30 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             near = _near(start[hit], end[hit], size, len(words.row))[at]
             names, at = names[near], at[near]
             row = words.row[at]
-            ids, keys = batch.column("id").to_numpy()[row], batch.column("key").to_numpy()[row]
+            id_of, form_of = batch.column("id").to_numpy(), batch.column("form").to_numpy()
+            ids = id_of[row]
             at = at - np.searchsorted(words.row, row)
-            order = np.lexsort((at, keys, ids, names))
+            order = np.lexsort((ids, names))
             name, one = names[order], ids[order]
             group = np.flatnonzero(np.append(True, name[1:] != name[:-1])[:len(name)])
             least = np.repeat(one[group], np.diff(np.append(group, len(name))))
             certain = np.zeros(len(names), bool)
             certain[order] = one > least
-            key, low, high = _runs(keys[certain], at[certain])
+            known, low, high = _runs(row[certain], at[certain])
             opened = ~certain
+            of = np.concatenate([known, row[opened]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(key) + int(opened.sum())) < len(key)), pa.array(np.concatenate([key, names[opened].view(np.int64)])),
-                 pa.array(np.concatenate([np.zeros(len(key), np.int64), ids[opened]])), pa.array(np.concatenate([key, keys[opened]])),
-                 pa.array(np.concatenate([low, at[opened]]).astype(np.int32)), pa.array(np.concatenate([high, at[opened]]).astype(np.int32))],
-                ["certain", "window", "id", "key", "low", "high"])
+                [pa.array(np.arange(len(of)) < len(known)), pa.array(np.concatenate([id_of[known], names[opened].view(np.int64)])), pa.array(id_of[of]),
+                 pa.array(form_of[of]), pa.array(np.concatenate([low, at[opened]]).astype(np.int32)), pa.array(np.concatenate([high - low, 0 * at[opened]]).astype(np.int32))],
+                ["certain", "window", "id", "form", "low", "more"])
 
-    found = keyed.mapInArrow(compare, "certain boolean, window long, id long, key long, low int, high int")
+    found = keyed.mapInArrow(compare, "certain boolean, window long, id long, form int, low int, more int")
     # A window comes once from each slice at most, however many documents hold it.
     least = F.min("id").over(Window.partitionBy("certain", "window"))
-    covers = found.withColumn("least", least).where("certain or least < id").select("key", "low", "high")
-    covers = covers.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("_covers"))  # by document
+    covers = found.withColumn("least", least).where("certain or least < id").select("id", "form", "low", "more")
+    covers = covers.groupBy("id", "form").agg(F.collect_set(F.struct("low", "more")).alias("_covers"))  # by document
 
     columns = docs.columns
-    own = F.xxhash64(F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)), F.col(text))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -173,14 +173,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             ranges = covers.flatten()
             begin = np.searchsorted(words.row, np.arange(len(batch)))[which]
             np.add.at(change, begin + ranges.field("low").to_numpy(), 1)
-            np.add.at(change, begin + ranges.field("high").to_numpy() + size, -1)
+            np.add.at(change, begin + ranges.field("low").to_numpy() + ranges.field("more").to_numpy() + size, -1)
             covered = np.cumsum(change[:-1]) > 0
             kept = _kept(words, covered)
             kept = pc.if_else(batch.column(text).is_null(), pa.scalar(None, pa.string()), kept)
             counts = [pa.array(words.counts(), pa.int64()), pa.array(np.bincount(words.row[covered], minlength=len(batch)), pa.int64())]
             yield pa.RecordBatch.from_arrays([*(kept if c == text else batch.column(c) for c in columns), *counts], [*columns, "n_words", "n_removed"])
 
-    marked = docs.withColumn("_key", own).join(covers.withColumnRenamed("key", "_key"), "_key", "left").select(*columns, "_covers")
+    marked = (docs.withColumn("_id", own_id).withColumn("_form", form)
+              .join(covers.toDF("_id", "_form", "_covers"), ["_id", "_form"], "left").select(*columns, "_covers"))
     return marked.mapInArrow(cut, schema_with(docs, "n_words long, n_removed long"))
 
 
