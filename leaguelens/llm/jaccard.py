@@ -159,7 +159,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
     shared = lists.groupBy("name").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("name", "hub")
     groups = components(lists.join(shared, "name").where("set != hub").select("set", "hub").distinct())
     groups = materialize(spark, groups.unionAll(groups.select(F.col("component").alias("node"), "component").distinct()), "shingle-groups")
-    chosen = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(groups, F.col("set") == F.col("node")).select("doc_id", "set", "component")
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    chosen = (sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(groups, F.col("set") == F.col("node"))
+              .join(blocks, "component").select("doc_id", "set", "component", "blocks"))
+    chosen = materialize(spark, chosen, "shingle-members")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -169,14 +172,13 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
             data = names.tobytes()
             same = found == batch.column("set").to_numpy()  # ids may repeat with other texts
             values = [data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), count.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("set"), pa.array(values, pa.binary())],
-                                             ["component", "set", "names"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("blocks"), batch.column("set"), pa.array(values, pa.binary())],
+                                             ["component", "blocks", "set", "names"]).filter(pa.array(same))
 
-    members = materialize(spark, docs.join(chosen, "doc_id").mapInArrow(load, "component long, set long, names binary"), "shingle-sets")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    members = docs.join(chosen, "doc_id").mapInArrow(load, "component long, blocks int, set long, names binary")
     # Each set goes to the tasks that compare its block with one of the blocks.
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    members = (members.join(blocks, "component").withColumn("block", block)
+    members = (members.withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "names"))
 
