@@ -24,11 +24,11 @@ from leaguelens.llm.text import mixed, slices, windows, words_of
 from leaguelens.sources.store import materialize
 
 #: Slots for the levels of frequent shingles; those that meet in one share it.
-LEVEL_SLOTS = 1 << 20
+LEVEL_SLOTS = 1 << 22
 #: One in so many shingle occurrences is counted to find the frequent ones.
-COUNTED = 16
+COUNTED = 4
 #: Counted occurrences from which a shingle goes behind those less frequent.
-FREQUENT = 4
+FREQUENT = 2
 #: Sets in a block of a group; two blocks are compared in one task.
 BLOCK_SETS = 1000
 
