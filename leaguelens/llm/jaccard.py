@@ -2,8 +2,8 @@
 
 A set's shingles have one order for all sets: those that many sets hold come
 last. Two sets as alike as asked for must share one of their first shingles, so
-only these go into the index lists, and a list connects its sets to groups.
-Within a group, sets are compared by index lists in order of set size, from
+only these go into the index lists, and lists that begin with the same set make
+a group. Within a group, sets are compared by index lists in order of set size, from
 which runs of sets too small to match are skipped. A set's overlaps with all
 others follow from those of the set before it: only the shingles in which the
 two differ are looked up. Groups are found, cut into blocks and compared by
@@ -157,12 +157,11 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
     sets = indexed.where("n_shingles > 0 and doc_id is not null")
     lists = sets.select("set", F.explode("first").alias("name"))
     shared = lists.groupBy("name").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("name", "hub")
-    groups = components(lists.join(shared, "name").where("set != hub").select("set", "hub").distinct())
-    groups = materialize(spark, groups.unionAll(groups.select(F.col("component").alias("node"), "component").distinct()), "shingle-groups")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    chosen = (sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(groups, F.col("set") == F.col("node"))
-              .join(blocks, "component").select("doc_id", "set", "component", "blocks"))
-    chosen = materialize(spark, chosen, "shingle-members")
+    # Lists whose smallest set is the same are one group; its sets are compared with each other.
+    groups = materialize(spark, lists.join(shared, "name").select("set", "hub").distinct(), "shingle-groups")
+    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    of_set = groups.join(blocks, "hub").groupBy("set").agg(F.collect_list(F.struct("hub", "blocks")).alias("groups"))  # one for each first shingle at most
+    chosen = materialize(spark, sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(of_set, "set"), "shingle-members")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -172,15 +171,16 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
             data = names.tobytes()
             same = found == batch.column("set").to_numpy()  # ids may repeat with other texts
             values = [data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), count.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("blocks"), batch.column("set"), pa.array(values, pa.binary())],
-                                             ["component", "blocks", "set", "names"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([batch.column("groups"), batch.column("set"), pa.array(values, pa.binary())],
+                                             ["groups", "set", "names"]).filter(pa.array(same))
 
-    members = docs.join(chosen, "doc_id").mapInArrow(load, "component long, blocks int, set long, names binary")
+    members = docs.join(chosen, "doc_id").mapInArrow(load, "groups array<struct<hub: long, blocks: int>>, set long, names binary")
+    members = members.select("set", "names", F.inline("groups"))
     # Each set goes to the tasks that compare its block with one of the blocks.
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     members = (members.withColumn("block", block)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "names"))
+               .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "names"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("set").to_numpy()
@@ -189,7 +189,7 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
         a, b = overlaps([np.frombuffer(n, np.uint64) for n in names], least)
         return pa.table([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
-    links = members.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    links = members.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
     united = components(links)
     ids = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(united, F.col("set") == F.col("node"), "left")
     ids = materialize(spark, ids.select("set", "doc_id", F.coalesce("component", "set").alias("component")), "shingle-components")
