@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lineup documents live at .../league_<L>/team_<T>/<G>_event.json.
-LINEUP_PATH = r"league_([0-9]+)/team_([0-9]+)/([0-9]+)_event\.json$"
+LINEUP_PATH = r"league_([0-9]+)/team_([0-9]+)/([0-9]+)_event\.json\z"
 
 # A footballer id in a live score map key: base-10, optional sign, digits only.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Position codes of the player dimension and their report labels; any other
 # code, a null code or an unknown footballer is reported as "00".

@@ -89,7 +89,7 @@ def running_standings(points: DataFrame, entries: DataFrame,
     names = entries.select("league_id", "team_id", F.col("first_name").alias("name"))
     out = (ranked.join(names, ["league_id", "team_id"], "left")
            .select("league_id", "team_id", "name", "gw", "pos"))
-    return out.orderBy(F.asc_nulls_last("gw")) if ordered else out
+    return out.orderBy(F.asc_nulls_last("gw"), "league_id", "pos", "team_id") if ordered else out
 
 
 def standings_timeline(standings: DataFrame) -> DataFrame:

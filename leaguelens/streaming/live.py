@@ -35,12 +35,12 @@ from leaguelens.sources.store import TableStore, ensure_checkpoint_dir, shared_w
 
 def landed_stream(spark: SparkSession, landing: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed files of ``table`` in ``landing`` as a stream."""
-    reader = (spark.readStream.schema(schemas.RAW_TABLES[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """What lands of ``table`` in ``landing`` as a stream: single files as well
+    as folders of part files, as Spark writes them."""
+    reader = spark.readStream.schema(schemas.RAW_TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing}/{table}*.parquet")
 
 
 def tagged_streams(spark: SparkSession, landing: str, tables: tuple[str, ...],
