@@ -3,7 +3,9 @@
 A set's shingles have one order for all sets: those that many sets hold come
 last. Two sets as alike as asked for must share one of their first shingles, so
 only these go into the index lists, and lists that begin with the same set make
-a group. Within a group, sets are compared by index lists in order of set size, from
+a group. A group is first compared by parity sketches, which show for most pairs
+that they differ in too many shingles; whole sets travel only where a sketch
+leaves a pair open. They are compared by index lists in order of set size, from
 which runs of sets too small to match are skipped. A set's overlaps with all
 others follow from those of the set before it: only the shingles in which the
 two differ are looked up. Groups are found, cut into blocks and compared by
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.llm.graph import components, roots
+from leaguelens.llm.graph import components
 from leaguelens.llm.text import mixed, slices, windows, words_of
 from leaguelens.sources.store import materialize
 
@@ -29,8 +31,11 @@ LEVEL_SLOTS = 1 << 22
 COUNTED = 4
 #: Counted occurrences from which a shingle goes behind those less frequent.
 FREQUENT = 2
-#: Sets in a block of a group; two blocks are compared in one task.
-BLOCK_SETS = 1000
+#: Sets in a block of a group at most; two blocks are compared in one task.
+BLOCK_SETS = 10_000
+#: Shingles of a block's sets, where it holds them whole and where it holds sketches.
+BLOCK_SHINGLES = 1 << 21
+SKETCHED_SHINGLES = 1 << 27
 
 
 def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +86,52 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     return levels
 
 
+def sketches(names: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set a row of bits, a power of two of them and no fewer than it
+    has shingles; a shingle flips the bit at its name. The bits in which two
+    sets differ are never more than the shingles in which they do."""
+    width = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    ends = np.cumsum(width)
+    place = np.repeat(ends - width, size) + (names & np.repeat(width - 1, size).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(place, minlength=int(width.sum())) & 1
+    data = np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
+    return [data[(e - w) // 8:e // 8] for e, w in zip(ends.tolist(), width.tolist())]
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """The sketch that the same set has with fewer bits."""
+    bits = np.frombuffer(sketch, np.uint64)
+    return np.bitwise_xor.reduce(bits.reshape(-1, width // 64), axis=0)
+
+
+def _unite(component: np.ndarray, k: int, found: np.ndarray) -> None:
+    """Joins the components of ``k`` and all it was found to match."""
+    joined_ones = np.unique(np.append(component[found], component[k]))
+    if len(joined_ones) > 1:
+        component[np.isin(component, joined_ones)] = joined_ones[0]
+
+
+def open_pairs(size: np.ndarray, sketched: list[bytes], least: int) -> np.ndarray:
+    """For sets in order of size, the first set that each reaches by pairs whose
+    sketches do not rule out a match."""
+    component = np.arange(len(size))
+    width = np.array([8 * len(s) for s in sketched])
+    for bits in np.unique(width).tolist():
+        begin, end = np.searchsorted(width, [bits, bits + 1])
+        reach = np.searchsorted(size, 100 * size[end - 1] // least, "right")  # larger sets can't match
+        table = np.stack([_folded(s, bits) for s in sketched[begin:reach]])
+        for k in range(begin + 1, reach):
+            first, last = max(begin, np.searchsorted(size, -(-least * size[k] // 100))), min(k, end)
+            if first < last:
+                differ = np.bitwise_count(table[first - begin:last - begin] ^ table[k - begin]).sum(1, dtype=np.int64)
+                _unite(component, k, first + np.flatnonzero(differ * (100 + least) <= (size[first:last] + size[k]) * (100 - least)))
+    return component
+
+
 def overlaps(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between sets whose shared part is ``least`` percent of their union
-    or more, in which a set links with the first of its group and others only
-    where that connects something new."""
-    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
+    or more, in which a set links with the first of those that it reaches."""
+    order = np.array(sorted(range(len(sets)), key=lambda k: len(sets[k])))
     size = np.array([len(sets[k]) for k in order])
     names = np.concatenate([sets[k] for k in order])
     owner = np.repeat(np.arange(len(order)), size)
@@ -103,7 +149,7 @@ def overlaps(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray
         into = np.cumsum(length[which]) - length[which]
         return np.bincount(lists[np.arange(int(length[which].sum())) + np.repeat(start[which] - into, length[which])], minlength=len(order))
 
-    left, right = [], []
+    component = np.arange(len(order))
     shared, before = np.zeros(len(order), np.int64), np.zeros(0, np.int64)
     # Sets that begin alike follow each other, so that answers carry over.
     for k in sorted(range(len(order)), key=lambda k: own[k][:2].tolist()):
@@ -115,15 +161,19 @@ def overlaps(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray
         before = own[k]
         first = np.searchsorted(size, -(-least * size[k] // 100))  # smaller sets can't match
         both = shared[first:k]
-        found = first + np.flatnonzero(100 * both >= least * (size[first:k] + size[k] - both))
-        left.append(np.full(len(found), k))
-        right.append(found)
-    a, b = np.concatenate(left), np.concatenate(right)
-    if not len(a):
-        return a, b
-    nodes, root = roots(a, b)
-    order = np.array(order)
-    return order[nodes[nodes != root]], order[root[nodes != root]]
+        _unite(component, k, first + np.flatnonzero(100 * both >= least * (size[first:k] + size[k] - both)))
+    linked = np.flatnonzero(component != np.arange(len(order)))
+    return order[linked], order[component[linked]]
+
+
+def _paired_blocks(groups: DataFrame, shingles_each: int) -> DataFrame:
+    """Cuts groups (``hub``, ``set``, ``n_shingles``) into blocks and names for
+    each set the pairs of blocks, ``low`` and ``high``, that it is compared in."""
+    needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / shingles_each)
+    blocks = groups.groupBy("hub").agg(F.count("*").alias("sets"), F.ceil(needed).cast("int").alias("blocks")).where("sets > 1")
+    return (groups.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("set", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,17 +201,33 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
             first = place < (count + (-least * count // 100) + 1)[row]
             lists = np.split(names[order][first].view(np.int64), np.cumsum(np.bincount(row[first], minlength=len(batch)))[:-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets), pa.array(count), pa.array(lists, pa.list_(pa.int64()))], ["doc_id", "set", "n_shingles", "first"])
+                [batch.column("doc_id"), pa.array(sets), pa.array(count), pa.array(lists, pa.list_(pa.int64())), pa.array(sketches(names, count), pa.binary())],
+                ["doc_id", "set", "n_shingles", "first", "sketch"])
 
-    indexed = materialize(spark, docs.mapInArrow(index, "doc_id long, set long, n_shingles long, first array<long>"), "shingle-index")
+    indexed = materialize(spark, docs.mapInArrow(index, "doc_id long, set long, n_shingles long, first array<long>, sketch binary"), "shingle-index")
     sets = indexed.where("n_shingles > 0 and doc_id is not null")
     lists = sets.select("set", F.explode("first").alias("name"))
     shared = lists.groupBy("name").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("name", "hub")
-    # Lists whose smallest set is the same are one group; its sets are compared with each other.
-    groups = materialize(spark, lists.join(shared, "name").select("set", "hub").distinct(), "shingle-groups")
-    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    of_set = groups.join(blocks, "hub").groupBy("set").agg(F.collect_list(F.struct("hub", "blocks")).alias("groups"))  # one for each first shingle at most
-    chosen = materialize(spark, sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(of_set, "set"), "shingle-members")
+    # Lists whose smallest set is the same are one group.
+    groups = lists.join(shared, "name").select("set", "hub").distinct()
+    distinct_sets = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    distinct_sets = materialize(spark, distinct_sets, "shingle-sets")
+    sizes = distinct_sets.select("set", "n_shingles")
+    groups = materialize(spark, groups.join(sizes, "set"), "shingle-groups")
+
+    def sift(table: pa.Table) -> pa.Table:
+        """Sets with open pairs, under the first set that they reach by them."""
+        table = table.sort_by([("n_shingles", "ascending"), ("set", "ascending")])
+        first = open_pairs(table.column("n_shingles").to_numpy(), table.column("sketch").to_pylist(), least)
+        ids = table.column("set").to_numpy()
+        several = np.bincount(first, minlength=len(first))[first] > 1
+        return pa.table([pa.array(ids[several]), pa.array(ids[first[several]])], ["set", "hub"])
+
+    sketched = _paired_blocks(groups, SKETCHED_SHINGLES).join(distinct_sets.select("set", "n_shingles", "sketch"), "set")
+    opened = sketched.groupBy("hub", "low", "high").applyInArrow(sift, "set long, hub long").distinct()
+    opened = materialize(spark, opened.join(sizes, "set"), "shingle-candidates")
+    tasks = _paired_blocks(opened, BLOCK_SHINGLES).groupBy("set").agg(F.collect_list(F.struct("hub", "low", "high")).alias("tasks"))
+    chosen = materialize(spark, distinct_sets.select("set", "doc_id").join(tasks, "set"), "shingle-members")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -171,16 +237,11 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
             data = names.tobytes()
             same = found == batch.column("set").to_numpy()  # ids may repeat with other texts
             values = [data[8 * (e - n):8 * e] for e, n in zip(ends.tolist(), count.tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column("groups"), batch.column("set"), pa.array(values, pa.binary())],
-                                             ["groups", "set", "names"]).filter(pa.array(same))
+            yield pa.RecordBatch.from_arrays([batch.column("tasks"), batch.column("set"), pa.array(values, pa.binary())],
+                                             ["tasks", "set", "names"]).filter(pa.array(same))
 
-    members = docs.join(chosen, "doc_id").mapInArrow(load, "groups array<struct<hub: long, blocks: int>>, set long, names binary")
-    members = members.select("set", "names", F.inline("groups"))
-    # Each set goes to the tasks that compare its block with one of the blocks.
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    members = (members.withColumn("block", block)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set", "names"))
+    members = docs.join(chosen, "doc_id").mapInArrow(load, "tasks array<struct<hub: long, low: int, high: int>>, set long, names binary")
+    members = members.select("set", "names", F.inline("tasks"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("set").to_numpy()
@@ -191,7 +252,7 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
 
     links = members.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
     united = components(links)
-    ids = sets.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(united, F.col("set") == F.col("node"), "left")
+    ids = distinct_sets.select("set", "doc_id").join(united, F.col("set") == F.col("node"), "left")
     ids = materialize(spark, ids.select("set", "doc_id", F.coalesce("component", "set").alias("component")), "shingle-components")
     smallest = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = ids.join(smallest, "component").select(F.col("set").alias("_set"), "component_id")
