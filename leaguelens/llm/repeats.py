@@ -19,15 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.llm.text import Words, joined, mixed, schema_with, slices, windows, words_of
+from leaguelens.llm.text import TABLE_BITS, Words, bit_table, is_marked, joined, mixed, schema_with, slices, windows, words_of
 
 #: Rounds in which pairs merge. After three, a symbol has 8 words at most, and
 #: equal passages of 50 words agree on all but 7 words at each end: on 36 words,
 #: and so on five whole symbols or more.
 ROUNDS = 3
-#: Bits of the table of shared symbols, and the parts of a name that each set one.
-#: A symbol whose bits others have set only costs time.
-SHARED_BITS = 1 << 27
+#: The parts of a name that each set a bit in the table of shared symbols. A
+#: symbol whose bits others have set only costs time.
 PARTS = (0, 18, 36)
 
 
@@ -71,13 +70,8 @@ def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
 
     found = docs.select("id", "text").mapInArrow(find, "name long, low long, high long")
     shared = found.groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    place = F.explode(F.array(*(F.pmod(F.shiftright("name", part), F.lit(SHARED_BITS)) for part in PARTS))).alias("place")
-    cells = shared.select(place).select(F.expr("place div 32").alias("cell"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
-    table = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
-    rows = table.toArrow()
-    cells = np.zeros(SHARED_BITS // 32, np.uint32)
-    cells[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
-    return cells
+    place = F.explode(F.array(*(F.pmod(F.shiftright("name", part), F.lit(TABLE_BITS)) for part in PARTS))).alias("place")
+    return bit_table(shared.select(place))
 
 
 def _near(start: np.ndarray, end: np.ndarray, size: int, words: int) -> np.ndarray:
@@ -133,8 +127,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             found, start, end = symbols(names, words.row)
             hit = np.ones(len(found), bool)
             for part in PARTS:
-                place = (found.view(np.int64) >> part) % SHARED_BITS
-                hit &= (shared.value[place >> 5] >> (place & 31).astype(np.uint32)) & 1 > 0
+                hit &= is_marked(shared.value, (found.view(np.int64) >> part) % TABLE_BITS)
             names, at = windows(names, words.row, size)
             near = _near(start[hit], end[hit], size, len(words.row))[at]
             names, at = names[near], at[near]

@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one slice holds, unless a single text is longer.
 SLICE_BYTES = 4 << 20
+#: Bits of a table of places.
+TABLE_BITS = 1 << 27
 
 IS_WORD_BYTE = np.ones(256, bool)
 IS_WORD_BYTE[[0x20, *range(0x09, 0x0E)]] = False
@@ -142,6 +145,20 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             at = to
 
 
+def bit_table(places: DataFrame) -> np.ndarray:
+    """A table in which the bit at every ``place`` is set, of the same size for
+    any number of rows. Rows that share a place can't be told apart by it."""
+    cells = places.select(F.expr("place div 32").alias("cell"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
+    rows = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(TABLE_BITS // 32, np.uint32)
+    table[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy().astype(np.uint32)
+    return table
+
+
+def is_marked(table: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return (table[place >> 5] >> (place & 31).astype(np.uint32)) & 1 > 0
+
+
 def schema_with(docs: DataFrame, added: str) -> StructType:
     """The schema of ``docs`` with more fields, given as ``name type, ...``."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
