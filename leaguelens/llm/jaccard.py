@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.llm.graph import components
-from leaguelens.llm.text import TABLE_BITS, bit_table, is_marked, mixed, slices, windows, words_of
+from leaguelens.llm.text import at_places, bit_table, mixed, slices, windows, words_of
 from leaguelens.sources.store import materialize
 
 #: Slots for the levels of frequent shingles; those that meet in one share it.
@@ -241,14 +241,8 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
                                              ["tasks", "set", "names"]).filter(pa.array(same))
 
     # Most texts have no open pair, so they are left out before the join shuffles them.
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(TABLE_BITS)).alias("place")
-    wanted = spark.sparkContext.broadcast(bit_table(chosen.select(place)))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(is_marked(wanted.value, batch.column("place").to_numpy()))).select(["doc_id", "text"])
-
-    texts = docs.select("doc_id", "text", place).mapInArrow(pick, docs.schema)
+    place = F.xxhash64("doc_id")
+    texts = at_places(docs, place, spark.sparkContext.broadcast(bit_table(chosen.select(place))))
     members = texts.join(chosen, "doc_id").mapInArrow(load, "tasks array<struct<hub: long, low: int, high: int>>, set long, names binary")
     members = members.select("set", "names", F.inline("tasks"))
 

@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguelens.llm.text import TABLE_BITS, Words, bit_table, is_marked, joined, mixed, schema_with, slices, windows, words_of
+from leaguelens.llm.text import TABLE_BITS, Words, at_places, bit_table, is_marked, joined, mixed, schema_with, slices, windows, words_of
+from leaguelens.sources.store import materialize
 
 #: Rounds in which pairs merge. After three, a symbol has 8 words at most, and
 #: equal passages of 50 words agree on all but 7 words at each end: on 36 words,
@@ -70,7 +71,7 @@ def _shared_symbols(docs: DataFrame, size: int) -> np.ndarray:
 
     found = docs.select("id", "text").mapInArrow(find, "name long, low long, high long")
     shared = found.groupBy("name").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-    place = F.explode(F.array(*(F.pmod(F.shiftright("name", part), F.lit(TABLE_BITS)) for part in PARTS))).alias("place")
+    place = F.explode(F.array(*(F.shiftright("name", part) for part in PARTS)))
     return bit_table(shared.select(place))
 
 
@@ -154,6 +155,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
     least = F.min("id").over(Window.partitionBy("certain", "window"))
     covers = found.withColumn("least", least).where("certain or least < id").select("id", "form", "low", "more")
     covers = covers.groupBy("id", "form").agg(F.collect_set(F.struct("low", "more")).alias("_covers"))  # by document
+    covers = materialize(spark, covers.toDF("_id", "_form", "_covers"), "covers")
 
     columns = docs.columns
 
@@ -173,8 +175,13 @@ def remove_repeats(docs: DataFrame, size: int = 50, doc_id: str = "doc_id", text
             counts = [pa.array(words.counts(), pa.int64()), pa.array(np.bincount(words.row[covered], minlength=len(batch)), pa.int64())]
             yield pa.RecordBatch.from_arrays([*(kept if c == text else batch.column(c) for c in columns), *counts], [*columns, "n_words", "n_removed"])
 
-    marked = (docs.withColumn("_id", own_id).withColumn("_form", form)
-              .join(covers.toDF("_id", "_form", "_covers"), ["_id", "_form"], "left").select(*columns, "_covers"))
+    # Only texts that have covers are joined with them.
+    place = F.xxhash64("_id", "_form")
+    table = spark.sparkContext.broadcast(bit_table(covers.select(place)))
+    keyed = docs.withColumn("_id", own_id).withColumn("_form", form)
+    covered = at_places(keyed, place, table).join(covers, ["_id", "_form"], "left").select(*columns, "_covers")
+    others = at_places(keyed, place, table, marked=False).select(*columns, F.lit(None).cast(covers.schema["_covers"].dataType).alias("_covers"))
+    marked = covered.union(others)
     return marked.mapInArrow(cut, schema_with(docs, "n_words long, n_removed long"))
 
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,8 +147,9 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 
 
 def bit_table(places: DataFrame) -> np.ndarray:
-    """A table in which the bit at every ``place`` is set, of the same size for
-    any number of rows. Rows that share a place can't be told apart by it."""
+    """A table in which the bit at every place, a column of numbers, is set. It
+    has the same size for any number of rows, so some rows share a place."""
+    places = places.toDF("place").select(F.pmod("place", F.lit(TABLE_BITS)).alias("place"))
     cells = places.select(F.expr("place div 32").alias("cell"), F.expr("shiftleft(1L, cast(place % 32 as int))").alias("bit"))
     rows = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(TABLE_BITS // 32, np.uint32)
@@ -159,6 +161,19 @@ def is_marked(table: np.ndarray, place: np.ndarray) -> np.ndarray:
     return (table[place >> 5] >> (place & 31).astype(np.uint32)) & 1 > 0
 
 
+def at_places(rows: DataFrame, place: Column, table: Broadcast, marked: bool = True) -> DataFrame:
+    """The rows whose place is marked in a broadcast table, or all others. Taken
+    before a join, this spares the shuffle of texts that have no partner."""
+    names = rows.columns
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hit = is_marked(table.value, batch.column("_place").to_numpy())
+            yield batch.filter(pa.array(hit == marked)).select(names)
+
+    return rows.withColumn("_place", F.pmod(place, F.lit(TABLE_BITS))).mapInArrow(pick, rows.schema)
+
+
 def schema_with(docs: DataFrame, added: str) -> StructType:
     """The schema of ``docs`` with more fields, given as ``name type, ...``."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
