@@ -250,12 +250,12 @@ class Refresh:
         write_text(self.spark, f"{self._run_dir(run_id)}/done/{output}.json", json.dumps(entry))
 
     def unfinished_run(self) -> str | None:
-        """The newest run that started and did not finish, if any."""
-        runs = sorted(list_names(self.spark, f"{self.out}/runs"))
-        for run_id in reversed(runs):
-            if not path_exists(self.spark, f"{self._run_dir(run_id)}/complete"):
-                return run_id
-        return None
+        """The newest run, if it did not finish. Runs stopped before a later
+        one completed are left alone: they would bring old tables back."""
+        newest = max(list_names(self.spark, f"{self.out}/runs"), default=None)
+        if newest is None or path_exists(self.spark, f"{self._run_dir(newest)}/complete"):
+            return None
+        return newest
 
     def _watermarks(self) -> list[int]:
         names = list_names(self.spark, f"{self.out}/state")
@@ -284,7 +284,8 @@ class Refresh:
         """
         spark = self.spark
         if run_id is None:
-            run_id = f"{uuid.uuid4().hex[:8]}"
+            runs = list_names(spark, f"{self.out}/runs")  # ids sort by start
+            run_id = f"{len(runs) + 1:09d}-{uuid.uuid4().hex[:8]}"
             write_text(spark, f"{self._run_dir(run_id)}/started",
                        json.dumps({"root": root, "upto": upto, "incremental": incremental,
                                    "league_id": league_id}))
@@ -351,7 +352,7 @@ class Refresh:
         # and the reason, so that bad input stays visible.
         if QUARANTINE not in done:
             set_aside = loads.rejected(raw)
-            if incremental and self.store.exists(QUARANTINE):
+            if (incremental or league_id is not None) and self.store.exists(QUARANTINE):
                 set_aside = self.store.read(QUARANTINE).unionByName(set_aside)
             finish(QUARANTINE, set_aside.distinct())
 

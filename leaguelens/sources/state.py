@@ -96,9 +96,11 @@ STATE_TABLES: dict[str, StateTable] = {s.name: s for s in (
 def merge_rows(current: DataFrame | None, new_rows: DataFrame, state: StateTable) -> DataFrame:
     """The state after merging ``new_rows`` (already in the table's shape)
     into ``current``: per key, the row largest in the table's order."""
+    if current is not None and state.keys is None:
+        # Keyless items are added once, however often a run reads them again.
+        return current.unionByName(new_rows.exceptAll(current))
     both = new_rows if current is None else current.unionByName(new_rows)
     if state.keys is None:
-        # Keyless items are appended: new rows landed after the current ones.
         return both
     values = [c for c in both.columns if c not in state.keys]
     return latest_per_key(both, state.keys, state.order, values).select(*both.columns)

@@ -84,6 +84,7 @@ def _empty_state(spark: SparkSession, state_name: str) -> DataFrame:
 
 
 def _read_or_empty(target: MergeTarget) -> DataFrame:
+    """The table as merged so far; empty before its first row has landed."""
     if target.store.exists(target.state.name):
         return target.read()
     empty = _empty_state(target.spark, target.state.name)
@@ -169,7 +170,7 @@ def stream_running_standings(spark: SparkSession, landing: str, out: str | None
                  .persist())
         touched = pairs.select("gw").distinct()
         weeks = standings.team_points(
-            history.read().join(F.broadcast(touched), "gw", "left_semi"), entries)
+            _read_or_empty(history).join(F.broadcast(touched), "gw", "left_semi"), entries)
         weeks = weeks.join(pairs, _null_safe(weeks, pairs, ("league_id", "gw")), "left_semi")
         fresh = standings.running_standings(weeks, entries, ordered=False)
         if store.exists(name):
@@ -206,12 +207,15 @@ def stream_transfer_impact(spark: SparkSession, landing: str, out: str | None =
         batch = batch.persist()
         swap_rows = untag(batch, "swap_requests")
         live_rows = untag(batch, "live_stats")
+        # A request may move to another gameweek; its old one is touched too.
+        ids = STATE_TABLES["swap_state"].candidates(swap_rows).select("txn_id")
+        replaced = _read_or_empty(swaps).join(ids, "txn_id", "left_semi").select("gw")
         swaps.merge(swap_rows)
         points.merge(live_rows)
-        touched = (_gws(swap_rows, "swap_state")
+        touched = (_gws(swap_rows, "swap_state").unionByName(replaced)
                    .unionByName(_gws(live_rows, "load_player_points", -1)).distinct())
-        week_swaps = swaps.read().join(F.broadcast(touched), "gw", "left_semi")
-        fresh = transfers.transfer_impact(week_swaps, points.read(), players, entries)
+        week_swaps = _read_or_empty(swaps).join(F.broadcast(touched), "gw", "left_semi")
+        fresh = transfers.transfer_impact(week_swaps, _read_or_empty(points), players, entries)
         replace_gameweeks(store, "transfer_impact", fresh, touched, "waiver_gw")
         batch.unpersist()
 
@@ -249,8 +253,8 @@ def stream_bench_loss(spark: SparkSession, landing: str, out: str | None = None,
         points.merge(live_rows)
         touched = (_gws(doc_rows, "lineup_docs_state")
                    .unionByName(_gws(live_rows, "load_player_points")).distinct())
-        week_docs = docs.state_table().join(F.broadcast(touched), "gw", "left_semi")
-        replace_gameweeks(store, "bench_gaps", gaps_of(week_docs, points.read()), touched)
+        week_docs = _read_or_empty(docs).join(F.broadcast(touched), "gw", "left_semi")
+        replace_gameweeks(store, "bench_gaps", gaps_of(week_docs, _read_or_empty(points)), touched)
         store.write("bench_loss_by_position", lineups.bench_loss_by_position(
             store.read("bench_gaps"), entries, ordered=False))
         batch.unpersist()

@@ -92,3 +92,31 @@ def test_streams_survive_restart_and_late_revisions(spark, scratch):
     for name, df in want.items():
         assert rows(results[name].select(*df.columns)) == rows(df), name
     assert rows(results["impact"], "txn_id", "net_pts") == [(1, -5), (2, 5)]
+
+
+def test_reports_wait_for_the_side_that_lands_last(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    _land(spark, landing, "league_entries", "league_entries", [entry(1, 10, "Made-up FC", "Ann")])
+    _land(spark, landing, "player_pool", "player_pool", [player(p, f"P{p}", 3) for p in (100, 101)])
+    _land(spark, landing, "live_stats-0", "live_stats", [live(100, 4, 3), live(101, 4, 1), live(100, 6, 9), live(101, 6, 2)])
+    assert streams.stream_transfer_impact(spark, landing, f"{out}/t").count() == 0
+    assert streams.stream_bench_loss(spark, landing, f"{out}/b").count() == 0
+    _land(spark, landing, "swap_requests-0", "swap_requests", [swap(1, 1, 10, 3, 100, 101, fetched=0)])
+    _land(spark, landing, "lineup_docs-0", "lineup_docs", [lineup(1, 10, 4, [pick(101, 1), pick(100, 12)])])
+    assert rows(streams.stream_transfer_impact(spark, landing, f"{out}/t"), "waiver_gw", "net_pts") == [(3, 2)]
+    assert rows(streams.stream_bench_loss(spark, landing, f"{out}/b"), "pts_lost") == [(-2,)]
+    # The request moves to another gameweek and leaves its old one.
+    _land(spark, landing, "swap_requests-1", "swap_requests", [swap(1, 1, 10, 5, 100, 101, fetched=1)])
+    assert rows(streams.stream_transfer_impact(spark, landing, f"{out}/t"), "waiver_gw", "net_pts") == [(5, 7)]
+
+
+def test_swaps_and_lineups_may_land_before_scores(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    _land(spark, landing, "league_entries", "league_entries", [entry(1, 10, "Made-up FC", "Ann")])
+    _land(spark, landing, "player_pool", "player_pool", [player(p, f"P{p}", 3) for p in (100, 101)])
+    _land(spark, landing, "swap_requests-0", "swap_requests", [swap(1, 1, 10, 3, 100, 101)])
+    _land(spark, landing, "lineup_docs-0", "lineup_docs", [lineup(1, 10, 4, [pick(101, 1), pick(100, 12)])])
+    assert rows(streams.stream_transfer_impact(spark, landing, f"{out}/t"), "txn_id", "net_pts") == [(1, None)]
+    assert streams.stream_bench_loss(spark, landing, f"{out}/b").count() == 0

@@ -135,3 +135,32 @@ def test_refresh_keeps_unparseable_rows_in_quarantine(spark, scratch):
     assert manifest["load_player_points"] == 1
     q = refresh.Refresh(spark, f"{scratch}/out").store.read(refresh.QUARANTINE)
     assert rows(q, "source_table", "reason") == [("live_stats", "bad_key")] * 2
+
+
+def test_one_league_refresh_keeps_set_aside_rows_and_status_items(spark, scratch):
+    from builders import entry, lineup, pick, status
+
+    snap, out = f"{scratch}/snap", f"{scratch}/out"
+    _write_snapshot(spark, snap, {
+        "league_entries": [entry(1, 10, "Made-up FC", "Ann"), entry(2, 20, "Other FC", "Bob")],
+        "event_status": [status(3, fetched=8)],
+        "lineup_docs": [lineup(2, 20, 3, [pick(100, 1)], path="league_2/team_x/3_event.json")],
+    })
+    refresh.refresh_reports(spark, snap, out)
+    store = refresh.Refresh(spark, out).store
+    before = rows(store.read(refresh.QUARANTINE))
+    assert len(before) == 1
+    refresh.refresh_one_league(spark, snap, 1, out)
+    assert rows(store.read(refresh.QUARANTINE)) == before
+    refresh.incremental_refresh(spark, snap, out)
+    assert store.read("load_event_status").count() == 1
+
+
+def test_a_run_stopped_before_a_complete_one_is_not_resumed(spark, scratch):
+    snap, out = f"{scratch}/snap", f"{scratch}/out"
+    _write_snapshot(spark, snap, {})
+    with pytest.raises(_Stop):
+        _StopAfter(spark, out, 1).run(snap)
+    assert refresh.Refresh(spark, out).unfinished_run()
+    refresh.refresh_reports(spark, snap, out)
+    assert refresh.Refresh(spark, out).unfinished_run() is None
