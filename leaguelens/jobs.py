@@ -6,6 +6,8 @@ Every function takes a Spark session and the folder holding the landed
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +96,15 @@ def bracket_points(spark: SparkSession, root: str) -> DataFrame:
     return _bracket_points(Snapshot.open(spark, root))
 
 
+def bracket_points_for_bounds(spark: SparkSession, root: str,
+                              brackets: Sequence[tuple[str, int, int]] = standings.SEASON_HALVES,
+                              ) -> DataFrame:
+    """Points per team within the caller's brackets: distinct names, each with
+    its first and last gameweek. Brackets may overlap or leave gaps."""
+    snap = Snapshot.open(spark, root)
+    return standings.bracket_points(_team_points(snap), snap.entries, brackets)
+
+
 def bracket_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return standings.bracket_leaderboard(_bracket_points(Snapshot.open(spark, root)))
 
@@ -136,6 +147,10 @@ def weekly_top_scorers(spark: SparkSession, root: str) -> DataFrame:
 
 # --- transfers ---------------------------------------------------------------
 
+def _scored_swaps(snap: Snapshot) -> DataFrame:
+    return transfers.score_swaps(snap.transactions, snap.player_points)
+
+
 def _transfer_impact(snap: Snapshot) -> DataFrame:
     return transfers.transfer_impact(snap.transactions, snap.player_points, snap.players,
                                      snap.entries)
@@ -146,11 +161,15 @@ def transfer_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_transfers(spark: SparkSession, root: str) -> DataFrame:
-    return transfers.best_transfers(_transfer_impact(Snapshot.open(spark, root)))
+    snap = Snapshot.open(spark, root)
+    return transfers.name_swaps(transfers.best_transfers(_scored_swaps(snap)), snap.players,
+                                snap.entries)
 
 
 def worst_transfers(spark: SparkSession, root: str) -> DataFrame:
-    return transfers.worst_transfers(_transfer_impact(Snapshot.open(spark, root)))
+    snap = Snapshot.open(spark, root)
+    return transfers.name_swaps(transfers.worst_transfers(_scored_swaps(snap)), snap.players,
+                                snap.entries)
 
 
 def dropped_player_points(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +178,8 @@ def dropped_player_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_net_by_team(spark: SparkSession, root: str) -> DataFrame:
-    return transfers.transfer_net_by_team(_transfer_impact(Snapshot.open(spark, root)))
+    snap = Snapshot.open(spark, root)
+    return transfers.transfer_net_by_team(_scored_swaps(snap), snap.entries)
 
 
 def most_requested_players(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +254,7 @@ def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
     snap = Snapshot.open(spark, root)
-    net = transfers.transfer_net_by_team(_transfer_impact(snap))
+    net = transfers.transfer_net_by_team(_scored_swaps(snap), snap.entries)
     bench = lineups.bench_loss_by_team(_bench_by_position(snap, False))
     return quality.team_season_summary(snap.entries, snap.team_history, net, bench)
 
@@ -313,3 +333,11 @@ def transfer_report(spark: SparkSession, root: str) -> DataFrame:
     and request id in front; unscored swaps keep null scores."""
     impact = _transfer_impact(Snapshot.open(spark, root))
     return reports.transfer_report(impact.select("league_id", "txn_id", *reports.TRANSFER_COLUMNS))
+
+
+def gameweek_transfer_report(spark: SparkSession, root: str, gw: int | None = None) -> DataFrame:
+    """The swap report of one gameweek, worst swap first and unscored swaps
+    last. Without ``gw`` it is the last gameweek whose swaps are scored."""
+    impact = _transfer_impact(Snapshot.open(spark, root))
+    return reports.gameweek_transfer_report(
+        impact.select("league_id", "txn_id", *reports.TRANSFER_COLUMNS), gw)

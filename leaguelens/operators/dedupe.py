@@ -1,16 +1,17 @@
 """Keeping the latest landed version of each key.
 
 Snapshots are landed again and again, so every canonical table keeps one row
-per key: the one fetched last. This is an aggregation (``max_by`` over a
-struct), not a window: Spark combines it map-side before the shuffle, so a key
-that holds a large share of the rows never reaches one task whole.
+per key: the one fetched last. A window numbers the rows of a key and only the
+first stays. Spark applies that limit before the shuffle too, so each task sends
+one row per key and a key that holds a large share of the rows never reaches
+one task whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,9 +26,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys = list(keys)
     if values is None:
         values = [c for c in df.columns if c not in keys]
-    values = list(values)
-    best = F.max_by(F.struct(*[F.col(c) for c in values]),
-                    F.struct(*[F.col(c) for c in order]))
-    return (df.groupBy(*keys)
-            .agg(best.alias("_latest"))
-            .select(*keys, *[F.col("_latest")[c].alias(c) for c in values]))
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order])
+    return (df.withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .select(*keys, *values))

@@ -25,6 +25,9 @@ DEFAULT_BRACKETS: tuple[tuple[str, int, int], ...] = (
     ("4", 30, 38),
 )
 
+# Both halves of a season and the whole of it.
+SEASON_HALVES = (("first half", 1, 19), ("second half", 20, 38), ("season", 1, 38))
+
 
 def team_points(team_history: DataFrame, entries: DataFrame) -> DataFrame:
     """Weekly points and upstream season score per league, team and gameweek.

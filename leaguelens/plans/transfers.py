@@ -40,10 +40,14 @@ def _names(players: DataFrame, prefix: str) -> DataFrame:
                           F.col("web_name").alias(prefix))
 
 
-def transfer_impact(transactions: DataFrame, player_points: DataFrame, players: DataFrame,
-                    entries: DataFrame) -> DataFrame:
-    """Every accepted swap with both footballers' next-gameweek points and the
-    net gain. ``next_gw`` follows the outgoing footballer's score row."""
+def _team_names(entries: DataFrame) -> DataFrame:
+    return entries.select("league_id", "team_id", F.col("team_name").alias("team"))
+
+
+def score_swaps(transactions: DataFrame, player_points: DataFrame) -> DataFrame:
+    """Every accepted swap, by ids only, with both footballers' next-gameweek
+    points and the net gain. ``next_gw`` follows the outgoing footballer's
+    score row."""
     swaps = transactions.where(F.col("result") == ACCEPTED).withColumn("_next", F.col("gw") + 1)
     pin = _scores(player_points, "_in")
     pout = _scores(player_points, "_out")
@@ -51,22 +55,36 @@ def transfer_impact(transactions: DataFrame, player_points: DataFrame, players:
               .join(pin, (F.col("player_in_id") == F.col("_in_id"))
                     & (F.col("_next") == F.col("_in_gw")), "left")
               .join(pout, (F.col("player_out_id") == F.col("_out_id"))
-                    & (F.col("_next") == F.col("_out_gw")), "left")
-              .join(_names(players, "player_in"), F.col("player_in_id") == F.col("player_in_key"),
-                    "left")
-              .join(_names(players, "player_out"),
-                    F.col("player_out_id") == F.col("player_out_key"), "left")
-              .join(entries.select("league_id", "team_id", F.col("team_name").alias("team")),
-                    ["league_id", "team_id"], "left"))
+                    & (F.col("_next") == F.col("_out_gw")), "left"))
     return scored.select(
-        "league_id", "txn_id", "team_id", "team",
+        "league_id", "txn_id", "team_id", "player_in_id", "player_out_id",
         F.col("kind").alias("waiver_or_free"), F.col("gw").alias("waiver_gw"),
         F.when(F.col("_out_gw").isNotNull(), F.col("_next")).alias("next_gw"),
-        "player_in", F.col("_in_pts").alias("player_in_pts"),
-        "player_out", F.col("_out_pts").alias("player_out_pts"),
+        F.col("_in_pts").alias("player_in_pts"), F.col("_out_pts").alias("player_out_pts"),
         (F.col("_in_pts") - F.col("_out_pts")).alias("net_pts"))
 
 
+def name_swaps(scored: DataFrame, players: DataFrame, entries: DataFrame) -> DataFrame:
+    """Scored swaps with the names of footballers and teams instead of the
+    footballers' ids; columns that a ranking added stay at the end."""
+    ids = ("player_in_id", "player_out_id")
+    added = [c for c in scored.columns if c not in TRANSFER_COLUMNS and c not in ids]
+    return (scored
+            .join(_names(players, "player_in"), F.col("player_in_id") == F.col("player_in_key"),
+                  "left")
+            .join(_names(players, "player_out"), F.col("player_out_id") == F.col("player_out_key"),
+                  "left")
+            .join(_team_names(entries), ["league_id", "team_id"], "left")
+            .select(*TRANSFER_COLUMNS, *added))
+
+
+def transfer_impact(transactions: DataFrame, player_points: DataFrame, players: DataFrame,
+                    entries: DataFrame) -> DataFrame:
+    """Every accepted swap with names, both footballers' next-gameweek points
+    and the net gain."""
+    return name_swaps(score_swaps(transactions, player_points), players, entries)
+
+
 def best_transfers(impact: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each league's k swaps with the highest net points; ties by gameweek,
     then request id. Unscored swaps never appear."""
@@ -96,14 +114,15 @@ def dropped_player_points(transactions: DataFrame, player_points: DataFrame,
                     "kind", "result", "next_gw", "matched_player_id", "player_out_pts"))
 
 
-def transfer_net_by_team(impact: DataFrame) -> DataFrame:
+def transfer_net_by_team(scored: DataFrame, entries: DataFrame) -> DataFrame:
     """Each team's number of accepted swaps, of scored swaps, and their total
-    net points (null when none is scored)."""
-    return (impact.groupBy("league_id", "team_id")
-            .agg(F.any_value("team").alias("team"),
-                 F.count(F.lit(1)).alias("swaps"),
-                 F.count("net_pts").alias("scored_swaps"),
-                 F.sum("net_pts").cast("long").alias("net_total")))
+    net points (null when none is scored). Summed before the name join."""
+    totals = (scored.groupBy("league_id", "team_id")
+              .agg(F.count(F.lit(1)).alias("swaps"),
+                   F.count("net_pts").alias("scored_swaps"),
+                   F.sum("net_pts").cast("long").alias("net_total")))
+    return (totals.join(_team_names(entries), ["league_id", "team_id"], "left")
+            .select("league_id", "team_id", "team", "swaps", "scored_swaps", "net_total"))
 
 
 def most_requested_players(transactions: DataFrame, players: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ All outputs live in one folder:
   complete once its ledger entry exists; the entry names the table version
   the run wrote. A stopped run is resumed by skipping the outputs in its
   ledger and reading their recorded versions.
-* ``state/watermark-<n>.json``: the latest ``fetched_at`` consumed per
-  landed table after each completed run (the largest ``n`` is current), so an
-  incremental refresh reads only rows landed since.
+* ``runs/<run id>/files.json``: the landed files there were when the run
+  started.
+* ``state/files-<n>.json``: the landed files that all outputs hold after each
+  completed run (the largest ``n`` is current). An incremental refresh reads
+  every other file, however old the rows in it are.
 
 Merging is "latest landed version per key wins" over the union of the current
 state and the new rows, so it does not depend on batch order and applying the
@@ -33,7 +35,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +46,7 @@ from leaguelens.plans import lineups, standings, transfers
 from leaguelens.sources import loads
 from leaguelens.sources.state import STATE_TABLES, SWAP_COLUMNS, merge_rows
 from leaguelens.sources.reports_io import write_csv
-from leaguelens.sources.snapshot import read_landed
+from leaguelens.sources.snapshot import landed_files, read_landed
 from leaguelens.sources.store import (
     TableStore,
     list_names,
@@ -77,6 +79,15 @@ OUTPUTS = CANONICAL_OUTPUTS + REPORT_OUTPUTS
 QUARANTINE = "quarantine"
 
 
+@dataclass(frozen=True)
+class Consumed:
+    """The landed files (path and version, per table) that all outputs hold,
+    and whether a refresh of one league has since brought some outputs further
+    than the other leagues' reports."""
+    files: dict[str, dict[str, str]]
+    leagues_differ: bool
+
+
 @dataclass(frozen=True)
 class Output:
     """How one output is built from the tables written before it.
@@ -257,18 +268,22 @@ class Refresh:
             return None
         return newest
 
-    def _watermarks(self) -> list[int]:
-        names = list_names(self.spark, f"{self.out}/state")
-        return sorted(int(n[len("watermark-"):-len(".json")]) for n in names
-                      if n.startswith("watermark-") and n.endswith(".json"))
+    def _states(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, f"{self.out}/state")
+                      if n.startswith("files-") and n.endswith(".json"))
+
+    def consumed(self) -> Consumed:
+        """What the last completed run left (nothing before any)."""
+        states = self._states()
+        if not states:
+            return Consumed({}, False)
+        return Consumed(**json.loads(read_text(self.spark, f"{self.out}/state/{states[-1]}")))
 
-    def watermark(self) -> dict[str, str]:
-        """The watermark of the last completed run (empty before any)."""
-        marks = self._watermarks()
-        if not marks:
-            return {}
-        return json.loads(read_text(self.spark,
-                                    f"{self.out}/state/watermark-{marks[-1]:09d}.json"))
+    def _save_consumed(self, consumed: Consumed) -> None:
+        states = self._states()
+        n = int(states[-1][len("files-"):-len(".json")]) + 1 if states else 1
+        write_text(self.spark, f"{self.out}/state/files-{n:09d}.json",
+                   json.dumps(asdict(consumed)))
 
     # run ---------------------------------------------------------------
     def run(self, root: str, *, run_id: str | None = None, upto: str | None = None,
@@ -276,8 +291,9 @@ class Refresh:
         """Refreshes the outputs from the landed tables under ``root``.
 
         ``run_id`` continues a stopped run; ``upto`` reads only rows with
-        ``fetched_at <= upto``; ``incremental`` merges only rows landed after
-        the stored watermark into the current state instead of rebuilding it;
+        ``fetched_at <= upto``, and counts no file as consumed;
+        ``incremental`` merges only files landed since the last completed run
+        into the current state instead of rebuilding it;
         ``league_id`` restricts every league-keyed output to one league,
         keeping other leagues' rows of existing tables.
         Returns the manifest: one row per output and its row count in this run.
@@ -289,9 +305,11 @@ class Refresh:
             write_text(spark, f"{self._run_dir(run_id)}/started",
                        json.dumps({"root": root, "upto": upto, "incremental": incremental,
                                    "league_id": league_id}))
+            write_text(spark, f"{self._run_dir(run_id)}/files.json", json.dumps(
+                {t: landed_files(spark, root, t) for t in TIMED_TABLES}))
         done = self._done(run_id)
-        mark = self.watermark() if incremental else {}
-        raw = self._landed(root, upto, mark, league_id)
+        last = self.consumed()
+        raw = self._landed(root, upto, last.files if incremental else {}, league_id)
         tables: dict[str, DataFrame] = {"player_pool": raw["player_pool"]}
         # Changed inputs and outputs of this run: name -> the gameweeks that
         # changed, or None when it changed as a whole. A resumed run cannot
@@ -344,6 +362,7 @@ class Refresh:
                 tt[state.name] = None
             finish(state.name, merge_rows(current, new_rows, state))
             if (state.name == "load_league_entries" and current is not None
+                    and not last.leagues_differ
                     and _same_names(current, tables[state.name])):
                 # Only fetch times moved: no report sees a difference.
                 del tt[state.name]
@@ -373,7 +392,8 @@ class Refresh:
             else:
                 gws = None
                 df = spec.build(tables)
-            if name == "load_players" and incremental and exists and self._same_rows(name, df):
+            if (name == "load_players" and incremental and exists and not last.leagues_differ
+                    and self._same_rows(name, df)):
                 finish(name, None)
                 continue
             if league_id is not None and "league_id" in df.columns:
@@ -382,7 +402,15 @@ class Refresh:
             finish(name, df, csv=name in REPORT_OUTPUTS)
 
         if all(n in done for n in BUILD_ORDER + (QUARANTINE,)):
-            self._save_watermark(raw, mark, league_id)
+            if league_id is not None:
+                self._save_consumed(Consumed(last.files, True))
+            elif upto is not None:
+                self._save_consumed(Consumed(last.files if incremental else {}, False))
+            else:
+                # Files that landed after a stopped run had started may be in
+                # some outputs only; the next run merges them again.
+                started = read_text(spark, f"{self._run_dir(run_id)}/files.json")
+                self._save_consumed(Consumed(json.loads(started or "{}"), False))
             write_text(spark, f"{self._run_dir(run_id)}/complete", "{}")
         rows = [(n, int(manifest[n])) for n in OUTPUTS if n in manifest]
         return spark.createDataFrame(rows, MANIFEST)
@@ -413,16 +441,12 @@ class Refresh:
             df = df.where(F.col("league_id") == league_id)
         return df.count()
 
-    def _landed(self, root: str, upto: str | None, mark: dict[str, str],
+    def _landed(self, root: str, upto: str | None, consumed: dict[str, dict[str, str]],
                 league_id: int | None) -> dict[str, DataFrame]:
-        raw = {t: read_landed(self.spark, root, t) for t in schemas.RAW_TABLES}
-        for t in TIMED_TABLES:
-            df = raw[t]
-            if upto is not None:
-                df = df.where(F.col("fetched_at") <= F.lit(upto).cast("timestamp"))
-            if t in mark:
-                df = df.where(F.col("fetched_at") > F.lit(mark[t]).cast("timestamp"))
-            raw[t] = df
+        raw = {t: read_landed(self.spark, root, t, consumed.get(t)) for t in schemas.RAW_TABLES}
+        if upto is not None:
+            for t in TIMED_TABLES:
+                raw[t] = raw[t].where(F.col("fetched_at") <= F.lit(upto).cast("timestamp"))
         if league_id is not None:
             raw["leagues"] = raw["leagues"].where(F.col("id") == league_id)
             raw["league_entries"] = raw["league_entries"].where(F.col("league_id") == league_id)
@@ -433,25 +457,6 @@ class Refresh:
                 F.col("source_file").contains(f"league_{league_id}/"))
         return raw
 
-    def _save_watermark(self, raw: dict[str, DataFrame], mark: dict[str, str],
-                        league_id: int | None) -> None:
-        if league_id is not None:
-            return
-        # The watermark is formatted by Spark in the session time zone, the
-        # zone in which the next run parses it back.
-        parts = [raw[t].select(F.lit(t).alias("t"), F.date_format(
-            F.max("fetched_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")) for t in TIMED_TABLES]
-        latest = parts[0]
-        for p in parts[1:]:
-            latest = latest.unionByName(p)
-        new_mark = dict(mark)
-        for row in latest.collect():
-            if row["m"] is not None:
-                new_mark[row["t"]] = row["m"]
-        marks = self._watermarks()
-        n = (marks[-1] + 1) if marks else 1
-        write_text(self.spark, f"{self.out}/state/watermark-{n:09d}.json", json.dumps(new_mark))
-
 
 def _out(spark: SparkSession, out: str | None) -> str:
     return out if out is not None else shared_work_dir(spark, "refresh")

@@ -11,14 +11,30 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leaguelens import schemas
 from leaguelens.sources import loads
 
 
-def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Reads one landed table, ``<root>/<table>.parquet``, with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[table]).parquet(f"{root}/{table}.parquet")
+def landed_files(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """The files of a landed table, each with its version: time of change and
+    size. Their contents are not read."""
+    files = spark.read.format("binaryFile").load(f"{root}/{table}.parquet").select(
+        "path", F.concat_ws("-", F.unix_micros("modificationTime"), "length").alias("version"))
+    return {r["path"]: r["version"] for r in files.collect()}
+
+
+def read_landed(spark: SparkSession, root: str, table: str,
+                consumed: dict[str, str] | None = None) -> DataFrame:
+    """Reads one landed table, ``<root>/<table>.parquet``, with its declared
+    schema; given the ``consumed`` versions of files, only the other files."""
+    reader = spark.read.schema(schemas.RAW_TABLES[table])
+    if not consumed:
+        return reader.parquet(f"{root}/{table}.parquet")
+    new = [path for path, version in landed_files(spark, root, table).items()
+           if consumed.get(path) != version]
+    return reader.parquet(*new) if new else spark.createDataFrame([], schemas.RAW_TABLES[table])
 
 
 class Snapshot:

@@ -150,6 +150,31 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: tuple[str, ...]):
     return cond
 
 
+def stream_team_points(spark: SparkSession, landing: str, out: str | None = None,
+                       available_now: bool = True) -> DataFrame:
+    """Keeps the weekly team series current as team history lands: a later
+    version of a team's gameweek replaces the earlier one in every league that
+    lists the team. Each batch rewrites the gameweeks it touches."""
+    out = _out(spark, out, "team-points")
+    entries = loads.load_league_entries(read_landed(spark, landing, "league_entries"))
+    history = MergeTarget(spark, f"{out}/tables", "load_team_history")
+    name = "team_points"
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        batch = batch.persist()
+        history.merge(batch)
+        touched = _gws(batch, "load_team_history")
+        weeks = _read_or_empty(history).join(F.broadcast(touched), "gw", "left_semi")
+        replace_gameweeks(history.store, name, standings.team_points(weeks, entries), touched)
+        batch.unpersist()
+
+    run_stream(landed_stream(spark, landing, "entry_history"), handle,
+               f"{out}/checkpoints/team-points", available_now)
+    if history.store.exists(name):
+        return history.store.read(name)
+    return standings.team_points(_empty_state(spark, "load_team_history"), entries)
+
+
 def stream_running_standings(spark: SparkSession, landing: str, out: str | None = None,
                              available_now: bool = True) -> DataFrame:
     """Keeps league positions per gameweek current as team history lands.

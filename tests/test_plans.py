@@ -31,3 +31,8 @@ def test_scans_push_filters_and_read_only_needed_columns(spark, data_dir):
     assert "PushedFilters" in plan
     live = [line for line in plan.splitlines() if "live_stats" in line and "ReadSchema" in line]
     assert live and all("in_dreamteam" not in line for line in live)
+
+
+def test_deduplication_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.load_player_points(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

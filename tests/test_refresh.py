@@ -164,3 +164,71 @@ def test_a_run_stopped_before_a_complete_one_is_not_resumed(spark, scratch):
     assert refresh.Refresh(spark, out).unfinished_run()
     refresh.refresh_reports(spark, snap, out)
     assert refresh.Refresh(spark, out).unfinished_run() is None
+
+
+def _land(spark, snap, **tables):
+    """Lands more files next to those of a snapshot."""
+    from builders import frame
+    for t, landed in tables.items():
+        frame(spark, t, landed).coalesce(1).write.mode("append").parquet(f"{snap}/{t}.parquet")
+
+
+def _first_landing(spark, snap):
+    from builders import entry, history, league, live, player, swap
+
+    _write_snapshot(spark, snap, {
+        "leagues": [league(1), league(2)],
+        "league_entries": [entry(1, 10, "Made-up FC", "Ann"), entry(2, 20, "Other FC", "Bob")],
+        "player_pool": [player(p, f"P{p}", 3) for p in (100, 101)],
+        "entry_history": [history(1, 10, 1, 5, 5, fetched=9), history(2, 20, 1, 7, 7, fetched=9)],
+        "live_stats": [live(100, 2, 3, fetched=9), live(101, 2, 1, fetched=9)],
+        "swap_requests": [swap(1, 1, 10, 1, 100, 101, fetched=9),
+                          swap(2, 2, 20, 1, 101, 100, fetched=9)],
+    })
+
+
+def _second_landing(spark, snap):
+    """Rows fetched before those of the first landing, and a revised score."""
+    from builders import history, live
+
+    _land(spark, snap, entry_history=[history(3, 10, 2, 4, 9, fetched=1)],
+          live_stats=[live(101, 2, 6, fetched=10), live(100, 3, 2, fetched=1)])
+
+
+def _equals_a_full_refresh(spark, snap, out, scratch):
+    refresh.refresh_reports(spark, snap, f"{scratch}/whole")
+    assert _tables(spark, out) == _tables(spark, f"{scratch}/whole")
+
+
+def test_rows_that_land_late_with_an_old_fetch_time_are_merged(spark, scratch):
+    snap, out = f"{scratch}/snap", f"{scratch}/out"
+    _first_landing(spark, snap)
+    refresh.refresh_reports(spark, snap, out)
+    _second_landing(spark, snap)
+    refresh.incremental_refresh(spark, snap, out)
+    _equals_a_full_refresh(spark, snap, out, scratch)
+
+
+def test_files_that_land_while_a_run_is_stopped_are_merged(spark, scratch):
+    snap, out = f"{scratch}/snap", f"{scratch}/out"
+    _first_landing(spark, snap)
+    with pytest.raises(_Stop):
+        _StopAfter(spark, out, 5).run(snap)
+    _second_landing(spark, snap)
+    refresh.resume_refresh(spark, snap, out)
+    refresh.incremental_refresh(spark, snap, out)
+    _equals_a_full_refresh(spark, snap, out, scratch)
+
+
+def test_an_incremental_refresh_after_that_of_one_league_reaches_all_leagues(spark, scratch):
+    from builders import frame, player
+
+    snap, out = f"{scratch}/snap", f"{scratch}/out"
+    _first_landing(spark, snap)
+    refresh.refresh_reports(spark, snap, out)
+    _second_landing(spark, snap)
+    frame(spark, "player_pool", [player(100, "New name", 3), player(101, "P101", 3)]).write.mode(
+        "overwrite").parquet(f"{snap}/player_pool.parquet")
+    refresh.refresh_one_league(spark, snap, 1, out)
+    refresh.incremental_refresh(spark, snap, out)
+    _equals_a_full_refresh(spark, snap, out, scratch)

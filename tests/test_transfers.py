@@ -1,5 +1,5 @@
 from builders import entry, live, player, rows, snapshot, swap
-from leaguelens.plans import transfers
+from leaguelens.plans import reports, transfers
 
 
 def _impact(snap):
@@ -57,5 +57,25 @@ def test_top_and_bottom_lists_skip_unscored_swaps_and_break_ties(spark):
 def test_net_by_team_sums_scored_swaps(spark):
     snap = _snap(spark, [swap(1, 1, 10, 3, 100, 101), swap(2, 1, 10, 4, 101, 100)],
                  [live(100, 4, 6), live(101, 4, 2), live(100, 5, 3), live(101, 5, 8)])
-    out = transfers.transfer_net_by_team(_impact(snap))
+    out = transfers.transfer_net_by_team(_impact(snap), snap.entries)
     assert rows(out, "team_id", "swaps", "net_total") == [(10, 2, 9)]
+
+
+def test_gameweek_report_lists_the_worst_swap_first(spark):
+    snap = _snap(spark,
+                 [swap(1, 1, 10, 3, 100, 101), swap(2, 1, 11, 3, 101, 100),
+                  swap(3, 1, 10, 3, 102, 103), swap(4, 1, 10, 4, 100, 101)],
+                 [live(100, 4, 6), live(101, 4, 2)])
+    for gw in (3, None):  # week 4 has no scored swap
+        out = reports.gameweek_transfer_report(_impact(snap), gw).collect()
+        assert [(r.txn_id, r["Net Points"]) for r in out] == [(2, -4), (1, 4), (3, None)]
+
+
+def test_names_join_after_the_ranking(spark):
+    snap = _snap(spark, [swap(1, 1, 10, 3, 100, 101), swap(2, 1, 11, 3, 101, 100)],
+                 [live(100, 4, 6), live(101, 4, 2)])
+    late = transfers.name_swaps(
+        transfers.best_transfers(transfers.score_swaps(snap.transactions, snap.player_points)),
+        snap.players, snap.entries)
+    early = transfers.best_transfers(_impact(snap))
+    assert late.columns == early.columns and rows(late) == rows(early)
