@@ -28,9 +28,10 @@ def scored_picks(picks: DataFrame, player_points: DataFrame, players: DataFrame)
     """Picks with that gameweek's score and the footballer's position label;
     picks without a score row are dropped. The positions join the scores, so
     that the picks, by far the largest table, are joined once."""
-    kinds = players.select("player_id", decode_position(F.col("element_type")).alias("player_type"))
-    scores = (player_points.select("player_id", "gw", "points")
-              .join(kinds, "player_id", "left"))
+    kinds = players.select("player_id", "element_type")
+    scores = (player_points.join(kinds, "player_id", "left")
+              .select("player_id", "gw", "points",
+                      decode_position(F.col("element_type")).alias("player_type")))
     return (picks.join(scores, ["player_id", "gw"])
             .select("league_id", "team_id", "gw", "slot", "player_id", "points", "player_type"))
 
