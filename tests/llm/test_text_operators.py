@@ -139,6 +139,20 @@ def test_vectors_link_by_cosine(spark):
     assert all(found[k] == (0, k) for k in range(len(points), len(rows)))
 
 
+def test_links_are_found_beside_a_crowd():
+    random = np.random.default_rng(2)
+    lone = random.normal(size=(1200, 16))
+    crowd = random.normal(size=16) + 0.01 * random.normal(size=(600, 16))
+    points = np.concatenate([crowd, lone, lone + 0.05 * random.normal(size=lone.shape)])
+    exact = points / np.linalg.norm(points, axis=1, keepdims=True)
+    graph = vectors.build(exact.astype(np.float32))
+    lowest = graph.layers[-1]
+    lowest[lowest >= 1800] = -1  # no way leads to the second of each pair
+    beam = vectors.audited_beam(graph, exact, exact, 0.9)
+    found = {(int(a), int(b)) for q, k in vectors.near_in_shard(graph, exact, exact, 0.9, beam) for a, b in zip(q, k)}
+    assert found == set(zip(*(x.tolist() for x in np.nonzero(exact @ exact.T >= 0.9))))
+
+
 def test_languages_are_told_apart(spark):
     rows = [(k, t * 5, lang) for k, (t, lang) in enumerate([("the cat and the dog ", "en"), ("der hund und die katze ", "de"), ("le chat et la souris ", "fr")] * 5)]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
