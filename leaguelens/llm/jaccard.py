@@ -5,8 +5,8 @@ last. Two sets as alike as asked for must share one of their first shingles, so
 only these go into the index lists, and lists that begin with the same set make
 a group. A group is first compared by parity sketches, which show for most pairs
 that they differ in too many shingles; whole sets travel only where a sketch
-leaves a pair open. They are compared by index lists in order of set size, from
-which runs of sets too small to match are skipped. A set's overlaps with all
+leaves a pair open. They are compared by index lists in order of set size, each
+read from the first set on that is large enough to match. A set's overlaps with all
 others follow from those of the set before it: only the shingles in which the
 two differ are looked up. Groups are found, cut into blocks and compared by
 Spark; nothing but links that connect new sets leaves a task.
@@ -128,6 +128,27 @@ def open_pairs(size: np.ndarray, sketched: list[bytes], least: int) -> np.ndarra
     return component
 
 
+class IndexLists:
+    """For each shingle the sets that hold it, in order of size. A list's place for
+    a set is looked up, so that no set before it is read."""
+
+    def __init__(self, of: np.ndarray, owner: np.ndarray, sets: int):
+        self.sets = sets
+        self.entries = np.sort(of * sets + owner)  # by list, then by set
+        self.held = self.entries % sets
+
+    def read(self, which: np.ndarray, first: int, end: int) -> np.ndarray:
+        """The sets from ``first`` up to ``end`` in these lists."""
+        start, stop = np.searchsorted(self.entries, [which * self.sets + first, which * self.sets + end])
+        length = stop - start
+        at = np.arange(int(length.sum())) + np.repeat(start - (np.cumsum(length) - length), length)
+        return self.held[at]
+
+    def counted(self, which: np.ndarray, first: int, end: int) -> np.ndarray:
+        """How many of these lists hold each set from ``first`` up to ``end``."""
+        return np.bincount(self.read(which, first, end) - first, minlength=end - first)
+
+
 def overlaps(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between sets whose shared part is ``least`` percent of their union
     or more, in which a set links with the first of those that it reaches."""
@@ -135,31 +156,25 @@ def overlaps(sets: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray
     size = np.array([len(sets[k]) for k in order])
     names = np.concatenate([sets[k] for k in order])
     owner = np.repeat(np.arange(len(order)), size)
-    by_name = np.argsort(names, kind="stable")  # index lists, each in order of set size
-    ordered = names[by_name]
-    start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    length = np.diff(np.append(start, len(ordered)))
-    of = np.empty(len(names), np.int64)
-    of[by_name] = np.repeat(np.arange(len(start)), length)
-    lists = owner[by_name]
+    _, of, length = np.unique(names, return_inverse=True, return_counts=True)
+    lists = IndexLists(of, owner, len(order))
     ends = np.cumsum(size)
     own = [np.sort(of[e - n:e][length[of[e - n:e]] > 1]) for n, e in zip(size, ends)]
 
-    def counted(which: np.ndarray) -> np.ndarray:
-        into = np.cumsum(length[which]) - length[which]
-        return np.bincount(lists[np.arange(int(length[which].sum())) + np.repeat(start[which] - into, length[which])], minlength=len(order))
-
     component = np.arange(len(order))
-    shared, before = np.zeros(len(order), np.int64), np.zeros(0, np.int64)
+    shared, before, known = np.zeros(len(order), np.int64), np.zeros(0, np.int64), 0
     # Sets that begin alike follow each other, so that answers carry over.
     for k in sorted(range(len(order)), key=lambda k: own[k][:2].tolist()):
+        first = int(np.searchsorted(size, -(-least * size[k] // 100)))  # smaller sets can't match
         gone, come = np.setdiff1d(before, own[k], True), np.setdiff1d(own[k], before, True)
         if len(gone) + len(come) < len(own[k]):
-            shared = shared - counted(gone) + counted(come)
+            known = max(first, known)  # the set before was compared from there on
+            shared[known:] += lists.counted(come, known, len(order)) - lists.counted(gone, known, len(order))
+            if first < known:
+                shared[first:known] = lists.counted(own[k], first, known)
         else:
-            shared = counted(own[k])
-        before = own[k]
-        first = np.searchsorted(size, -(-least * size[k] // 100))  # smaller sets can't match
+            shared[first:] = lists.counted(own[k], first, len(order))
+        before, known = own[k], first
         both = shared[first:k]
         _unite(component, k, first + np.flatnonzero(100 * both >= least * (size[first:k] + size[k] - both)))
     linked = np.flatnonzero(component != np.arange(len(order)))

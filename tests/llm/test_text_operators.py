@@ -83,6 +83,29 @@ def test_similar_documents_equal_all_pairs(docs, size, least):
     assert found[None][1] is None
 
 
+def test_index_lists_are_read_from_the_first_large_set():
+    held = np.array([[0, 0], [0, 3], [0, 7], [1, 2], [1, 7], [2, 1]])  # list, set
+    lists = jaccard.IndexLists(held[:, 0], held[:, 1], 8)
+    assert lists.read(np.array([0, 1, 2]), 3, 8).tolist() == [3, 7, 7]
+    assert lists.counted(np.array([0, 1, 2]), 3, 8).tolist() == [1, 0, 0, 0, 2]
+
+
+def test_overlaps_equal_all_pairs():
+    random = np.random.default_rng(4)
+    base = [random.integers(0, 5000, n) for n in (40, 60, 90, 130)]
+    sets = [np.unique(np.append(random.permutation(b)[:-int(random.integers(1, 12))], random.integers(0, 5000, 3))).astype(np.uint64) for b in base * 40]
+    parent = list(range(len(sets)))
+    expected = list(range(len(sets)))
+    for a, b in zip(*jaccard.overlaps(sets, 80)):
+        parent = [min(parent[a], parent[b]) if p in (parent[a], parent[b]) else p for p in parent]
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                expected = [min(expected[a], expected[b]) if p in (expected[a], expected[b]) else p for p in expected]
+    assert parent == expected
+
+
 def test_repeats_are_cut_exactly(docs):
     rows = {d: WORD.findall(t or "") for d, t, *_ in made_up_rows() if d is not None}
     first: dict = {}
