@@ -27,10 +27,10 @@ from leaguelens.sources.store import materialize
 
 #: Slots for the levels of frequent shingles; those that meet in one share it.
 LEVEL_SLOTS = 1 << 22
-#: One in so many shingle occurrences is counted to find the frequent ones.
-COUNTED = 4
-#: Counted occurrences from which a shingle goes behind those less frequent.
+#: Sets from which on a shingle that they hold goes behind those less frequent.
 FREQUENT = 2
+#: Shingles that a task counts together before it passes their counts on.
+COUNTED_TOGETHER = 1 << 22
 #: Sets in a block of a group at most; two blocks are compared in one task.
 BLOCK_SETS = 10_000
 #: Shingles of a block's sets, where it holds them whole and where it holds sketches.
@@ -67,19 +67,32 @@ def _set_names(names: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarra
     return mixed(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64), size
 
 
+def shingle_counts(docs: DataFrame, size: int) -> DataFrame:
+    """How many texts, ``n``, hold each shingle, ``name``."""
+    def combined(parts: list[np.ndarray]) -> pa.RecordBatch:
+        names, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["name", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[np.ndarray] = []
+        for batch in slices(batches, "text"):
+            parts.append(shingles(batch.column("text"), size)[0])
+            if sum(map(len, parts)) >= COUNTED_TOGETHER:
+                yield combined(parts)
+                parts = []
+        if parts:
+            yield combined(parts)
+
+    return docs.select("text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+
+
 def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     """A level for each slot: 0 for most shingles, higher for frequent ones.
 
     Levels only order the shingles: they decide how long index lists get, never
     which sets match. The table has the same size for any number of documents.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            names, row = shingles(batch.column("text"), size)
-            drawn = mixed(names + row.astype(np.uint64) + mixed(np.array([len(names)], np.uint64))) % np.uint64(COUNTED) == 0
-            yield pa.RecordBatch.from_arrays([pa.array(names[drawn].view(np.int64))], ["name"])
-
-    counted = docs.select("text").mapInArrow(count, "name long").groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT)
+    counted = shingle_counts(docs, size).where(F.col("n") >= FREQUENT)
     rows = counted.groupBy(F.pmod("name", F.lit(LEVEL_SLOTS)).alias("slot")).agg(F.max(F.floor(F.log2("n"))).alias("level")).toArrow()
     levels = np.zeros(LEVEL_SLOTS, np.uint8)
     levels[rows.column("slot").to_numpy()] = rows.column("level").to_numpy()

@@ -83,6 +83,11 @@ def test_similar_documents_equal_all_pairs(docs, size, least):
     assert found[None][1] is None
 
 
+def test_every_text_counts_for_its_shingles(spark):
+    texts = spark.createDataFrame([("a b c",)] * 7 + [("a b d",)] * 2 + [(None,)], "text string").repartition(3)
+    assert sorted(r.n for r in jaccard.shingle_counts(texts, 2).collect()) == [2, 7, 9]
+
+
 def test_index_lists_are_read_from_the_first_large_set():
     held = np.array([[0, 0], [0, 3], [0, 7], [1, 2], [1, 7], [2, 1]])  # list, set
     lists = jaccard.IndexLists(held[:, 0], held[:, 1], 8)
