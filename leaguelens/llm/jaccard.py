@@ -30,7 +30,7 @@ LEVEL_SLOTS = 1 << 22
 #: Sets from which on a shingle that they hold goes behind those less frequent.
 FREQUENT = 2
 #: Shingles that a task counts together before it passes their counts on.
-COUNTED_TOGETHER = 1 << 22
+COUNTED_TOGETHER = 1 << 20
 #: Sets in a block of a group at most; two blocks are compared in one task.
 BLOCK_SETS = 10_000
 #: Shingles of a block's sets, where it holds them whole and where it holds sketches.
@@ -204,6 +204,11 @@ def _paired_blocks(groups: DataFrame, shingles_each: int) -> DataFrame:
             .select("set", "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
 
+def text_name(text: str = "text") -> F.Column:
+    """A number that tells texts with the same id apart."""
+    return F.xxhash64(text)
+
+
 def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -213,8 +218,23 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
     A null or wordless text has no shingles and links with nothing, nor does a
     document without an id. Rows that repeat are linked with each other.
     """
+    return _components(docs, size, least, doc_id, text).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_similar(docs: DataFrame, size: int = 5, least: int = 80) -> DataFrame:
+    """The ``doc_id`` and ``text_name`` of one document for each component: the
+    smallest id, and of several texts with that id the one of smallest name. A
+    text that links with nothing is one of its own."""
+    rows = _components(docs, size, least, "doc_id", "text").where("doc_id is not null")
+    alone = [F.when(F.col("component").isNull(), F.col(c)).alias(f"_{c}") for c in ("doc_id", "text_name")]
+    return rows.groupBy("component", *alone).agg(F.min(F.struct("doc_id", "text_name")).alias("first")).select("first.*")
+
+
+def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str) -> DataFrame:
+    """What ``similar_documents`` returns, with the name of each row's text and of
+    its component; ids may repeat with other texts, these names don't."""
     spark = docs.sparkSession
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), text_name(text).alias("text_name"))
     levels = spark.sparkContext.broadcast(_frequent(docs, size))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,10 +249,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
             first = place < (count + (-least * count // 100) + 1)[row]
             lists = np.split(names[order][first].view(np.int64), np.cumsum(np.bincount(row[first], minlength=len(batch)))[:-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets), pa.array(count), pa.array(lists, pa.list_(pa.int64())), pa.array(sketches(names, count), pa.binary())],
-                ["doc_id", "set", "n_shingles", "first", "sketch"])
+                [batch.column("doc_id"), batch.column("text_name"), pa.array(sets), pa.array(count), pa.array(lists, pa.list_(pa.int64())), pa.array(sketches(names, count), pa.binary())],
+                ["doc_id", "text_name", "set", "n_shingles", "first", "sketch"])
 
-    indexed = materialize(spark, docs.mapInArrow(index, "doc_id long, set long, n_shingles long, first array<long>, sketch binary"), "shingle-index")
+    indexed = materialize(spark, docs.mapInArrow(index, "doc_id long, text_name long, set long, n_shingles long, first array<long>, sketch binary"), "shingle-index")
     sets = indexed.where("n_shingles > 0 and doc_id is not null")
     lists = sets.select("set", F.explode("first").alias("name"))
     shared = lists.groupBy("name").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last").select("name", "hub")
@@ -270,7 +290,7 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
 
     # Most texts have no open pair, so they are left out before the join shuffles them.
     place = F.xxhash64("doc_id")
-    texts = at_places(docs, place, spark.sparkContext.broadcast(bit_table(chosen.select(place))))
+    texts = at_places(docs.drop("text_name"), place, spark.sparkContext.broadcast(bit_table(chosen.select(place))))
     members = texts.join(chosen, "doc_id").mapInArrow(load, "tasks array<struct<hub: long, low: int, high: int>>, set long, names binary")
     members = members.select("set", "names", F.inline("tasks"))
 
@@ -286,10 +306,10 @@ def similar_documents(docs: DataFrame, size: int = 5, least: int = 80, doc_id: s
     ids = distinct_sets.select("set", "doc_id").join(united, F.col("set") == F.col("node"), "left")
     ids = materialize(spark, ids.select("set", "doc_id", F.coalesce("component", "set").alias("component")), "shingle-components")
     smallest = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    ids = ids.join(smallest, "component").select(F.col("set").alias("_set"), "component_id")
+    ids = ids.join(smallest, "component").select(F.col("set").alias("_set"), "component", "component_id")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("set"))
-    return (indexed.select("doc_id", "n_shingles", own.alias("set")).join(ids, F.col("set") == F.col("_set"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (indexed.select("doc_id", "text_name", "n_shingles", own.alias("set")).join(ids, F.col("set") == F.col("_set"), "left")
+            .select("doc_id", "text_name", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from leaguelens.llm import jaccard, language, lexicon, mixing, quality, repeats, token_files, toxicity, urls, vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -111,6 +112,13 @@ def test_overlaps_equal_all_pairs():
     assert parent == expected
 
 
+def test_texts_that_share_an_id_are_kept(spark):
+    one, two, three = (" ".join(f"{x}{k}" for k in range(40)) for x in "abc")
+    rows = [(1, one), (2, one + " end"), (2, two), (2, two), (2, three), (3, three + " end"), (4, None), (4, ""), (None, one)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (2, three), (4, None), (4, ""), (None, one)])
+
+
 def test_repeats_are_cut_exactly(docs):
     rows = {d: WORD.findall(t or "") for d, t, *_ in made_up_rows() if d is not None}
     first: dict = {}
