@@ -113,8 +113,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     no rule fits.
 
     A null URL, or one without ``://``, has an empty host and path. Verdicts
-    depend on the host and on the path with its numbers made equal; where
-    nothing speaks for either side, the verdict is allow. Existing columns with
+    depend on the host and on the path with its numbers made equal; the
+    classifier learns from every page that a rule decides. Where nothing speaks
+    for either side, the verdict is allow. Existing columns with
     the names of new ones are replaced. Pages need an ``html`` column.
     """
     spark = pages.sparkSession
@@ -123,7 +124,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     judged = (judged.withColumn("rule", _first_rule(rules, F.col("host"), F.col("path"), "where"))
               .withColumn("_ruled", _first_rule(rules, F.col("host"), F.col("path"), "verdict"))
               .withColumn("_shape", F.regexp_replace("path", "[0-9]+", "0")))
-    forms = materialize(spark, judged.select("host", "_shape", "_ruled").distinct(), "url-forms")
+    forms = materialize(spark, judged.groupBy("host", "_shape", "_ruled").agg(F.count("*").alias("_pages")), "url-forms")
     names = forms.select(F.explode(F.split("host", r"\.")).alias("name")).where("name != ''").distinct()
     words = materialize(spark, segmented_names(names, pages), "host-words")
 
@@ -134,11 +135,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     tokens = forms.join(in_host, "host", "left").withColumn("tokens", F.concat(F.coalesce("_words", F.array().cast("array<string>")), in_path))
     tokens = materialize(spark, tokens.drop("_words"), "url-tokens")
 
-    one = tokens.where("_ruled is not null").select("_ruled", F.explode("tokens").alias("token"))
-    counts = one.groupBy("token").agg(F.count_if(F.col("_ruled") == "allow").alias("allow"), F.count_if(F.col("_ruled") == "block").alias("block"))
+    def pages_with(verdict: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_ruled") == verdict, F.col("_pages"))), F.lit(0))
+
+    one = tokens.where("_ruled is not null").select("_ruled", "_pages", F.explode("tokens").alias("token"))
+    counts = one.groupBy("token").agg(pages_with("allow").alias("allow"), pages_with("block").alias("block"))
     counts = materialize(spark, counts, "url-model")
     sums = counts.agg(F.coalesce(F.sum("allow"), F.lit(0)).alias("a"), F.coalesce(F.sum("block"), F.lit(0)).alias("b"), F.count("*").alias("v")).first()
-    prior = tokens.agg(F.count_if(F.col("_ruled") == "allow").alias("a"), F.count_if(F.col("_ruled") == "block").alias("b")).first()
+    prior = tokens.agg(pages_with("allow").alias("a"), pages_with("block").alias("b")).first()
     odds = F.log((F.col("allow") + 1) / (sums.a + sums.v + 1)) - F.log((F.col("block") + 1) / (sums.b + sums.v + 1))
     scored = (tokens.where("_ruled is null").select("host", "_shape", F.explode("tokens").alias("token")).join(counts, "token")
               .groupBy("host", "_shape").agg((F.sum(odds) + math.log((prior.a + 1) / (prior.b + 1))).alias("score")))

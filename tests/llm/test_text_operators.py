@@ -211,6 +211,12 @@ def test_url_rules_come_before_the_classifier(spark):
     assert urls.segment("thering", {"the": 9, "ring": 5}, 100) == ["the", "ring"]
 
 
+def test_every_page_counts_for_the_classifier(spark):
+    found = ["http://a.com/de/%d" % k for k in range(50)] + ["http://b.org/de/a", "http://b.org/de/b", "http://c.net/de/"]
+    pages = spark.createDataFrame([(u, "") for u in found], "url string, html string")
+    assert [r.verdict for r in urls.judge_urls(pages, urls.RULES).collect() if r.host == "c.net"] == ["block"]
+
+
 def test_empty_tables(none, spark, scratch):
     assert quality.judge(none).count() == mixing.mix(none).count() == repeats.remove_repeats(none).count() == 0
     assert jaccard.similar_documents(none).count() == 0
