@@ -100,13 +100,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[edges[0]:edges[-1]], edges - edges[0]
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Words:
-    """The words of every text of a column; ``lower`` folds A-Z only."""
+def words_of(column: pa.Array, lower: bool = False, is_word_byte: np.ndarray = IS_WORD_BYTE) -> Words:
+    """The words of every text of a column; ``lower`` folds A-Z only, and the
+    table ``is_word_byte`` says of every byte whether it belongs to a word."""
     data, edges = text_bytes(column)
     if lower:
         data = LOWER_ASCII[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = IS_WORD_BYTE[data]
+    inside[1:-1] = is_word_byte[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[edges] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
