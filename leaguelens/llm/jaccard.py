@@ -25,12 +25,13 @@ from leaguelens.llm.graph import components
 from leaguelens.llm.text import at_places, bit_table, mixed, slices, windows, words_of
 from leaguelens.sources.store import materialize
 
-#: Slots for the levels of frequent shingles; those that meet in one share it.
-LEVEL_SLOTS = 1 << 22
-#: Sets from which on a shingle that they hold goes behind those less frequent.
-FREQUENT = 2
+#: Slots that the levels of shingles have at most, and how many a range has.
+MOST_SLOTS = 1 << 26
+RANGE_SLOTS = 1 << 16
+#: Ranges that a task adds up at the same time.
+RANGES_TOGETHER = 64
 #: Shingles that a task counts together before it passes their counts on.
-COUNTED_TOGETHER = 1 << 20
+COUNTED_TOGETHER = 1 << 22
 #: Sets in a block of a group at most; two blocks are compared in one task.
 BLOCK_SETS = 10_000
 #: Shingles of a block's sets, where it holds them whole and where it holds sketches.
@@ -67,36 +68,54 @@ def _set_names(names: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarra
     return mixed(total[ends] - total[ends - size] + size.astype(np.uint64)).view(np.int64), size
 
 
-def shingle_counts(docs: DataFrame, size: int) -> DataFrame:
-    """How many texts, ``n``, hold each shingle, ``name``."""
-    def combined(parts: list[np.ndarray]) -> pa.RecordBatch:
-        names, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["name", "n"])
+def shingle_slots(docs: DataFrame) -> int:
+    """Slots for the levels of shingles, a power of two: one for each 16 bytes of
+    text, within the bounds of a table that every task can hold."""
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(1 << (text_bytes // 16).bit_length(), RANGE_SLOTS), MOST_SLOTS)
+
+
+def shingle_levels(docs: DataFrame, size: int, slots: int) -> np.ndarray:
+    """A level for each slot: the binary logarithm of how often texts hold its shingles.
+
+    Levels only order the shingles: they decide how long index lists get, never
+    which sets match, so shingles may share a slot. Tasks count into slots and
+    pass on ranges of them, which are added up as they arrive.
+    """
+    ranges = slots // RANGE_SLOTS
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(parts), return_counts=True)
+        cut = np.searchsorted(found, np.arange(ranges + 1) * RANGE_SLOTS)
+        place, n = (found % RANGE_SLOTS).astype(np.uint16), n.astype(np.uint32)
+        cells = [pa.array([v[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary()) for v in (place, n)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(ranges, dtype=np.int32)), *cells], ["range", "place", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
         for batch in slices(batches, "text"):
-            parts.append(shingles(batch.column("text"), size)[0])
+            parts.append((shingles(batch.column("text"), size)[0] % np.uint64(slots)).astype(np.uint32))
             if sum(map(len, parts)) >= COUNTED_TOGETHER:
-                yield combined(parts)
+                yield packed(parts)
                 parts = []
         if parts:
-            yield combined(parts)
-
-    return docs.select("text").mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-
+            yield packed(parts)
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """A level for each slot: 0 for most shingles, higher for frequent ones.
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, place, n in zip(*[column.to_pylist() for column in batch.columns]):
+                total = totals.setdefault(number, np.zeros(RANGE_SLOTS, np.int64))
+                total[np.frombuffer(place, np.uint16)] += np.frombuffer(n, np.uint32)
+        levels = [np.log2(np.maximum(total, 1)).astype(np.uint8).tobytes() for total in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["range", "levels"])
 
-    Levels only order the shingles: they decide how long index lists get, never
-    which sets match. The table has the same size for any number of documents.
-    """
-    counted = shingle_counts(docs, size).where(F.col("n") >= FREQUENT)
-    rows = counted.groupBy(F.pmod("name", F.lit(LEVEL_SLOTS)).alias("slot")).agg(F.max(F.floor(F.log2("n"))).alias("level")).toArrow()
-    levels = np.zeros(LEVEL_SLOTS, np.uint8)
-    levels[rows.column("slot").to_numpy()] = rows.column("level").to_numpy()
-    return levels
+    counted = docs.select("text").mapInArrow(count, "range int, place binary, n binary")
+    added = counted.repartition(-(-ranges // RANGES_TOGETHER), "range").mapInArrow(add, "range int, levels binary").toArrow()
+    levels = np.zeros((ranges, RANGE_SLOTS), np.uint8)
+    for number, level in zip(added.column("range").to_pylist(), added.column("levels")):
+        levels[number] = np.frombuffer(level.as_buffer(), np.uint8)
+    return levels.reshape(-1)
 
 
 def sketches(names: np.ndarray, size: np.ndarray) -> list[bytes]:
@@ -235,14 +254,15 @@ def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str)
     its component; ids may repeat with other texts, these names don't."""
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), text_name(text).alias("text_name"))
-    levels = spark.sparkContext.broadcast(_frequent(docs, size))
+    slots = shingle_slots(docs)
+    levels = spark.sparkContext.broadcast(shingle_levels(docs, size, slots))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text its set, and the first shingles of the set."""
         for batch in slices(batches, "text"):
             names, row = shingles(batch.column("text"), size)
             sets, count = _set_names(names, row, len(batch))
-            level = levels.value[(names.view(np.int64) % LEVEL_SLOTS).astype(np.int64)]
+            level = levels.value[(names % np.uint64(slots)).astype(np.int64)]
             order = np.lexsort((names, level, row))
             ends = np.cumsum(count)
             place = np.arange(len(names)) - np.repeat(ends - count, count)

@@ -85,8 +85,10 @@ def test_similar_documents_equal_all_pairs(docs, size, least):
 
 
 def test_every_text_counts_for_its_shingles(spark):
-    texts = spark.createDataFrame([("a b c",)] * 7 + [("a b d",)] * 2 + [(None,)], "text string").repartition(3)
-    assert sorted(r.n for r in jaccard.shingle_counts(texts, 2).collect()) == [2, 7, 9]
+    texts = spark.createDataFrame([("a b c",)] * 9 + [("a b d",)] * 2 + [("e f",)] * 33 + [(None,)], "text string").repartition(3)
+    levels = jaccard.shingle_levels(texts, 2, jaccard.shingle_slots(texts))
+    # a b in 11 texts, b c in 9, b d in 2 and e f in 33
+    assert sorted(levels[levels > 0].tolist()) == [1, 3, 3, 5]
 
 
 def test_index_lists_are_read_from_the_first_large_set():
