@@ -31,7 +31,9 @@ RANGE_SLOTS = 1 << 16
 #: Ranges that a task adds up at the same time.
 RANGES_TOGETHER = 64
 #: Shingles that a task counts together before it passes their counts on.
-COUNTED_TOGETHER = 1 << 22
+COUNTED_TOGETHER = 1 << 21
+#: Bytes of text that are cut into shingles together.
+SHINGLED_BYTES = 1 << 20
 #: Sets in a block of a group at most; two blocks are compared in one task.
 BLOCK_SETS = 10_000
 #: Shingles of a block's sets, where it holds them whole and where it holds sketches.
@@ -93,7 +95,7 @@ def shingle_levels(docs: DataFrame, size: int, slots: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLED_BYTES):
             parts.append((shingles(batch.column("text"), size)[0] % np.uint64(slots)).astype(np.uint32))
             if sum(map(len, parts)) >= COUNTED_TOGETHER:
                 yield packed(parts)
@@ -259,7 +261,7 @@ def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text its set, and the first shingles of the set."""
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLED_BYTES):
             names, row = shingles(batch.column("text"), size)
             sets, count = _set_names(names, row, len(batch))
             level = levels.value[(names % np.uint64(slots)).astype(np.int64)]
@@ -298,7 +300,7 @@ def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str)
     chosen = materialize(spark, distinct_sets.select("set", "doc_id").join(tasks, "set"), "shingle-members")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SHINGLED_BYTES):
             names, row = shingles(batch.column("text"), size)
             found, count = _set_names(names, row, len(batch))
             ends = np.cumsum(count)
