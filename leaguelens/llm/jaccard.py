@@ -26,7 +26,7 @@ from leaguelens.llm.text import at_places, bit_table, mixed, slices, windows, wo
 from leaguelens.sources.store import materialize
 
 #: Slots that the levels of shingles have at most, and how many a range has.
-MOST_SLOTS = 1 << 26
+MOST_SLOTS = 1 << 24
 RANGE_SLOTS = 1 << 16
 #: Ranges that a task adds up at the same time.
 RANGES_TOGETHER = 64
@@ -71,10 +71,10 @@ def _set_names(names: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarra
 
 
 def shingle_slots(docs: DataFrame) -> int:
-    """Slots for the levels of shingles, a power of two: one for each 16 bytes of
+    """Slots for the levels of shingles, a power of two: one for each 64 bytes of
     text, within the bounds of a table that every task can hold."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return min(max(1 << (text_bytes // 16).bit_length(), RANGE_SLOTS), MOST_SLOTS)
+    return min(max(1 << (text_bytes // 64).bit_length(), RANGE_SLOTS), MOST_SLOTS)
 
 
 def shingle_levels(docs: DataFrame, size: int, slots: int) -> np.ndarray:
