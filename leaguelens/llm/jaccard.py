@@ -29,7 +29,7 @@ from leaguelens.sources.store import materialize
 MOST_SLOTS = 1 << 24
 RANGE_SLOTS = 1 << 16
 #: Ranges that a task adds up at the same time.
-RANGES_TOGETHER = 64
+RANGES_TOGETHER = 16
 #: Shingles that a task counts together before it passes their counts on.
 COUNTED_TOGETHER = 1 << 21
 #: Bytes of text that are cut into shingles together.
@@ -313,7 +313,8 @@ def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str)
     # Most texts have no open pair, so they are left out before the join shuffles them.
     place = F.xxhash64("doc_id")
     texts = at_places(docs.drop("text_name"), place, spark.sparkContext.broadcast(bit_table(chosen.select(place))))
-    members = texts.join(chosen, "doc_id").mapInArrow(load, "tasks array<struct<hub: long, low: int, high: int>>, set long, names binary")
+    # The join shuffles, so that no stage runs two Python workers for each core.
+    members = texts.join(chosen.hint("merge"), "doc_id").mapInArrow(load, "tasks array<struct<hub: long, low: int, high: int>>, set long, names binary")
     members = members.select("set", "names", F.inline("tasks"))
 
     def compare(table: pa.Table) -> pa.Table:
