@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens import refresh
-from leaguelens.plans import lineups, quality, reports, season, standings, transfers
+from leaguelens.plans import hindsight, holdings, lineups, quality, reports, season, standings, transfers
 from leaguelens.sources import reports_io
 from leaguelens.sources.snapshot import Snapshot
 from leaguelens.sources.store import TableStore, materialize, shared_work_dir
@@ -225,6 +225,40 @@ def approx_distinct_players_used(spark: SparkSession, root: str) -> DataFrame:
     return lineups.approx_distinct_players_used(Snapshot.open(spark, root).picks)
 
 
+# --- hindsight ---------------------------------------------------------------
+
+def _lineup_positions(snap: Snapshot) -> DataFrame:
+    return hindsight.lineup_positions(snap.picks, snap.player_points, snap.players)
+
+
+def hindsight_lineups(spark: SparkSession, root: str) -> DataFrame:
+    return hindsight.hindsight_lineups(_lineup_positions(Snapshot.open(spark, root)))
+
+
+def season_without_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """The picks and their positions are written once, since the replay reads
+    both several times."""
+    snap = Snapshot.open(spark, root)
+    snap.picks = materialize(spark, snap.picks, "replay-picks")
+    positions = materialize(spark, _lineup_positions(snap), "replay-positions")
+    return hindsight.season_without_swaps(snap.picks, positions, snap.player_points, snap.players)
+
+
+def missed_free_agents(spark: SparkSession, root: str) -> DataFrame:
+    snap = Snapshot.open(spark, root)
+    return hindsight.missed_free_agents(snap.picks, snap.player_points, snap.players)
+
+
+def swap_value_while_held(spark: SparkSession, root: str) -> DataFrame:
+    snap = Snapshot.open(spark, root)
+    return holdings.swap_value_while_held(snap.transactions, snap.picks, snap.player_points)
+
+
+def points_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    snap = Snapshot.open(spark, root)
+    return holdings.points_by_origin(snap.picks, snap.player_points, snap.transactions)
+
+
 # --- checks and summaries ---------------------------------------------------
 
 def check_history_vs_lineups(spark: SparkSession, root: str) -> DataFrame:
@@ -295,13 +329,12 @@ def create_table_if_absent(spark: SparkSession, root: str, store_root: str | Non
 
 
 def export_dashboard_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes every league's dashboard files under ``out`` (one folder per
-    league) and returns one row per file: league, file name, rows.
+    """Writes every league's dashboard files under ``out`` and returns one row per
+    file: league, file name, rows. ``reports.dashboard_folder`` finds the files.
 
-    The six file groups are six write jobs; the tables they share (the team
-    dimension, the weekly team series, the swap impact and the bench losses)
-    are written once to the shared checkpoint folder first, so each is
-    computed once instead of once per group."""
+    The tables that several reports share (the team dimension, the weekly team
+    series, the swap impact and the bench losses) are written once to the shared
+    checkpoint folder first."""
     snap = Snapshot.open(spark, root)
     entries = materialize(spark, snap.entries, "dashboard-entries")
     points = materialize(spark, standings.team_points(snap.team_history, entries),
@@ -309,15 +342,26 @@ def export_dashboard_files(spark: SparkSession, root: str, out: str | None = Non
     impact = materialize(spark, transfers.transfer_impact(
         snap.transactions, snap.player_points, snap.players, entries), "dashboard-impact")
     gaps = lineups.bench_gaps(lineups.scored_picks(snap.picks, snap.player_points, snap.players))
-    by_position = materialize(spark, lineups.bench_loss_by_position(gaps, entries, ordered=False),
-                              "dashboard-bench")
-    groups = reports.dashboard_groups(
-        standings.bracket_points(points, entries),
-        standings.running_standings(points, entries, ordered=False),
-        standings.cumulative_points(points, entries, ordered=False),
-        impact, transfers.best_transfers(impact), transfers.worst_transfers(impact),
-        by_position, lineups.bench_loss_total(by_position, ordered=False))
-    return reports.write_dashboard_files(spark, groups, out or shared_work_dir(spark, "dashboard"))
+    bench = materialize(spark, lineups.bench_loss_by_position(gaps, entries, ordered=False),
+                        "dashboard-bench")
+    up, down = F.asc_nulls_last, F.desc_nulls_last
+    lines = [
+        reports.dashboard_lines(standings.bracket_points(points, entries), "results_",
+                                [down("points"), up("full_name"), up("team_id")], F.col("bracket")),
+        reports.dashboard_lines(standings.running_standings(points, entries, ordered=False),
+                                "standings_ts", [up("gw"), up("pos"), up("team_id")]),
+        reports.dashboard_lines(standings.cumulative_points(points, entries, ordered=False),
+                                "cumm_points", [up("gw"), down("points"), up("team_id")]),
+        reports.dashboard_lines(impact, "blunders_", [up("net_pts"), up("txn_id")], F.col("waiver_gw")),
+        reports.dashboard_lines(transfers.best_transfers(impact), "top_df", [up("place")]),
+        reports.dashboard_lines(transfers.worst_transfers(impact), "bottom_df", [up("place")]),
+        reports.dashboard_lines(bench, "bench_pts", [up("name"), up("pts_lost"), up("team_id"), up("player_type")]),
+        reports.dashboard_lines(lineups.bench_loss_total(bench, ordered=False), "total_bench_pts",
+                                [up("bench_pts"), up("name")]),
+    ]
+    return reports.write_dashboard_files(
+        spark, lines, snap.leagues, season.current_gameweek(snap.event_status),
+        [name for name, _, _ in standings.DEFAULT_BRACKETS], out or shared_work_dir(spark, "dashboard"))
 
 
 # --- batch refresh -------------------------------------------------------------

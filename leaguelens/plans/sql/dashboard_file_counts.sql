@@ -1,4 +1,4 @@
-SELECT league_id, file, CAST(row_count AS BIGINT) AS row_count FROM (
+WITH found AS (
     SELECT league_id, 'results_' || bracket AS file, count(*) AS row_count
     FROM c_bracket_points GROUP BY league_id, bracket
     UNION ALL SELECT league_id, 'standings_ts', count(*) FROM c_standings GROUP BY league_id
@@ -13,5 +13,13 @@ SELECT league_id, file, CAST(row_count AS BIGINT) AS row_count FROM (
     UNION ALL SELECT league_id, 'total_bench_pts', count(*) FROM (
         SELECT league_id, name FROM c_bench_by_position GROUP BY league_id, name)
     GROUP BY league_id
+),
+ids AS (SELECT league_id FROM c_leagues UNION SELECT league_id FROM found),
+names AS (
+    SELECT unnest(['standings_ts', 'cumm_points', 'top_df', 'bottom_df', 'bench_pts', 'total_bench_pts']) AS file
+    UNION ALL SELECT 'results_' || unnest(['1', '2', '3', '4'])
+    UNION ALL SELECT 'blunders_' || unnest(range(1, (SELECT gw + 1 FROM c_current)))
 )
-WHERE league_id IS NOT NULL
+SELECT league_id, file, CAST(sum(row_count) AS BIGINT) AS row_count
+FROM (SELECT * FROM found UNION ALL SELECT league_id, file, 0 FROM ids, names)
+GROUP BY league_id, file

@@ -143,6 +143,17 @@ class TableStore:
         """Rows of a committed version; Parquet answers from its footers."""
         return self.read(name, version).count()
 
+    def next_path(self, name: str) -> str:
+        """Where the next version of ``name`` goes. It becomes current once a
+        Spark write to that path is committed."""
+        existing = self._versions(name, committed=False)
+        return self.version_path(name, existing[-1] + 1 if existing else 1)
+
+    def current_path(self, name: str) -> str | None:
+        """The folder of the newest committed version."""
+        version = self.current_version(name)
+        return None if version is None else self.version_path(name, version)
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Writes ``df`` as the next version of ``name`` and returns it. The
         new version becomes current only once Spark has committed it."""
