@@ -17,6 +17,8 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,10 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from leaguelens.llm.text import schema_with, slices
-from leaguelens.sources.store import shared_work_dir
+from leaguelens.sources.store import materialize, shared_work_dir
 
 #: Sorts behind every pair and every rank.
 NEVER = 1 << 62
@@ -53,6 +56,14 @@ def byte_signs() -> list[str]:
     return [chr(b if b in prints else next(free)) for b in range(256)]
 
 
+def unassigned_signs() -> re.Pattern:
+    """Any sign that Python's Unicode tables lack. A newer table may have it as a
+    letter with a small form, so parts with such a sign are left to the library."""
+    lacks = np.array([unicodedata.category(chr(c)) == "Cn" for c in range(0x110000)])
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], lacks, [False]]).astype(np.int8))).tolist()
+    return re.compile("[" + "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in zip(edges[::2], edges[1::2])) + "]")
+
+
 class WordTokenizer:
     """What a tokenizer file says about words: lower case, words cut by a
     pattern, byte-level merges, and a mark at the end of a word."""
@@ -73,9 +84,18 @@ class WordTokenizer:
         # A pair's rank and what it becomes, in one number that sorts by rank.
         self.becomes = np.append((np.arange(len(pairs)) << 16 | pairs[:, 2])[order], NEVER)
         pattern = next(p["pattern"]["Regex"] for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.definition = definition
+        self.unassigned = unassigned_signs()
         self.pattern = regex.compile(pattern.replace(r"\s", WHITE))
         self.between = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        whole = Tokenizer.from_str(self.definition)
+        whole.no_truncation()
+        whole.no_padding()
+        return whole
+
     def words(self, part: str) -> list[str | int]:
         """The words of a part without white space; a special token is its id."""
         if self.between and self.between.search(part):
@@ -196,8 +216,10 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int, text: str = "text") -> list[str]:
-    """The ``most`` frequent words of all texts. A word counts in those tasks in
-    which it occurs twice or more; one that is frequent overall does."""
+    """The frequent words of all texts, ``most`` at the most. A word counts in
+    those tasks in which it occurs twice or more; one that is frequent overall
+    does. Words about as frequent as each other are taken together or not at all,
+    so that only words that are taken leave their tasks."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +246,10 @@ def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, most: int, text: s
             yield pa.RecordBatch.from_pydict({"word": pa.array(part, pa.string()), "n": pa.array([words[w] for w in part], pa.int64())})
 
     counted = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    counted = materialize(docs.sparkSession, counted.withColumn("level", F.floor(8 * F.log2("n"))), "word-counts")
+    levels = sorted(((r.level, r.words) for r in counted.groupBy("level").agg(F.count("*").alias("words")).collect()), reverse=True)
+    fits = [level for (level, _), total in zip(levels, accumulate(words for _, words in levels)) if total <= most]
+    return sorted(r.word for r in counted.where(F.col("level") >= min(fits)).select("word").collect()) if fits else []
 
 
 def publish(spark, lexicon: np.ndarray) -> str:
@@ -267,6 +292,10 @@ class WordEncoder:
         token = self.tokenizer.token
         plain, words, ends = [], [], []
         for part in parts:
+            if not part.isascii() and self.tokenizer.unassigned.search(part):
+                ids = self.tokenizer.library.encode(part, add_special_tokens=False).ids
+                self.known[part] = np.array(ids, "<u4").tobytes(), " ".join([token[i] for i in ids])
+                continue
             found = self.tokenizer.words(part)
             if any(isinstance(w, int) for w in found):  # special tokens are rare
                 ids = [i for w in found for i in ([w] if isinstance(w, int) else self._word_ids([w])[0].tolist())]

@@ -132,8 +132,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: int = 3, d
             .withColumn("slots", F.greatest(F.lit(1), (F.col("source_docs") / POOL_DOCS).cast("long"))))
     plan = materialize(docs.sparkSession, plan, "budgets")
 
-    def slot(drawn: Column) -> Column:  # documents of a source fall evenly into its slots
-        return F.floor((drawn / F.lit(2.0**64) + 0.5) * F.col("slots"))
+    def slot(drawn: Column, slots: str = "slots") -> Column:  # documents of a source fall evenly into its slots
+        return F.floor((drawn / F.lit(2.0**64) + 0.5) * F.col(slots))
 
     own = F.col("s.source").eqNullSafe(F.col("p.source"))
     slots = (sized.alias("s").join(plan.alias("p"), own).groupBy("p.source", slot(F.col("draw")).alias("slot"))
@@ -149,14 +149,15 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: int = 3, d
     picked = pool.groupBy("source").applyInArrow(_pick, "source string, draw long")
     picked = materialize(docs.sparkSession, picked, "picked")
 
-    share = plan.select(F.col("source").alias("_source"), "source_size", "target", "passes", "slots", "pool")
+    share = plan.select(F.col("source").alias("_source"), "source_size", "target",
+                        *[F.col(name).alias(f"_{name}") for name in ("passes", "slots", "pool")])
     picked = picked.select(F.col("source").alias("_picked_source"), F.col("draw").alias("_picked"))
     drawn = docs.withColumn("_draw", draw)
-    extra = F.when(F.col("_picked").isNotNull() | (slot(F.col("_draw")) < F.col("pool")), 1).otherwise(0)
+    extra = F.when(F.col("_picked").isNotNull() | (slot(F.col("_draw"), "_slots") < F.col("_pool")), 1).otherwise(0)
     return (drawn.join(share, drawn[source].eqNullSafe(F.col("_source")))
             .join(picked, (F.col("_draw") == F.col("_picked")) & F.col("_source").eqNullSafe(F.col("_picked_source")), "left")
             .select(*(drawn[c] for c in docs.columns), "source_size", "target",
-                    F.when(F.col("size") > 0, F.col("passes") + extra).otherwise(1).alias("copies")))
+                    F.when(F.col("size") > 0, F.col("_passes") + extra).otherwise(1).alias("copies")))
 
 
 def mixed_documents(spark, sf_dir: str) -> DataFrame:

@@ -189,6 +189,5 @@ def documents_without_repeats(spark, sf_dir: str) -> DataFrame:
     """Word counts of all documents and a digest of the words that are kept,
     joined by single blanks."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    white = r"[ \t-\r]+"
-    kept = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), white, " "), "^ | $", "")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

@@ -114,8 +114,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
 
     A null URL, or one without ``://``, has an empty host and path. Verdicts
     depend on the host and on the path with its numbers made equal; the
-    classifier learns from every page that a rule decides. Where nothing speaks
-    for either side, the verdict is allow. Existing columns with
+    classifier learns from every page that a rule decides. A URL without a known
+    word has the odds of all those pages; even odds allow. Existing columns with
     the names of new ones are replaced. Pages need an ``html`` column.
     """
     spark = pages.sparkSession
@@ -143,11 +143,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     counts = materialize(spark, counts, "url-model")
     sums = counts.agg(F.coalesce(F.sum("allow"), F.lit(0)).alias("a"), F.coalesce(F.sum("block"), F.lit(0)).alias("b"), F.count("*").alias("v")).first()
     prior = tokens.agg(pages_with("allow").alias("a"), pages_with("block").alias("b")).first()
+    prior = math.log((prior.a + 1) / (prior.b + 1))
     odds = F.log((F.col("allow") + 1) / (sums.a + sums.v + 1)) - F.log((F.col("block") + 1) / (sums.b + sums.v + 1))
     scored = (tokens.where("_ruled is null").select("host", "_shape", F.explode("tokens").alias("token")).join(counts, "token")
-              .groupBy("host", "_shape").agg((F.sum(odds) + math.log((prior.a + 1) / (prior.b + 1))).alias("score")))
+              .groupBy("host", "_shape").agg((F.sum(odds) + prior).alias("score")))
     scored = scored.toDF("_host", "_form", "score")
     judged = judged.join(scored, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_form")) & F.col("_ruled").isNull(), "left")
+    judged = judged.withColumn("score", F.when(F.col("_ruled").isNull(), F.coalesce("score", F.lit(prior))))
     verdict = F.coalesce("_ruled", F.when(F.col("score") < 0, "block").otherwise("allow"))
     return judged.withColumn("verdict", verdict).drop("_ruled", "_shape", "_host", "_form")
 

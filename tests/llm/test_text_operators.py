@@ -1,6 +1,7 @@
 """The text corpus operators against brute force, exact round trips and odd rows.
 All texts here are made up for the tests."""
 
+import hashlib
 import re
 from collections import Counter
 
@@ -198,6 +199,43 @@ def test_languages_are_told_apart(spark):
     assert by_id(language.identify(asked, model), "lang_pred") == {1: ("en",), 2: ("de",), 3: ("und",), 4: ("und",), 5: ("und",)}
 
 
+def test_letters_newer_than_python_are_encoded_as_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+
+    definition = lexicon.definition_of("word_bpe_49k.json")
+    plain = Tokenizer.from_str(definition)
+    texts = ["\u1c89bc \u1c89", "one \ua7cb\ua7da two", "x\U00010d50y z", "\u0378 é"]
+    found = by_id(lexicon.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), definition), "ids", "decoded")
+    for k, text in enumerate(texts):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(found[k][0], "<u4").tolist() == ids
+        assert found[k][1] == plain.decode(ids, skip_special_tokens=False)
+
+
+def test_frequent_words_are_no_more_than_asked_for(spark):
+    texts = spark.createDataFrame([(" ".join(["often"] * 90 + ["rather"] * 40 + [w for w in ("a", "b", "c") for _ in range(3)]),)], "text string")
+    tokenizer = lexicon.WordTokenizer(lexicon.definition_of("word_bpe_49k.json"))
+    assert [lexicon.frequent_words(texts, tokenizer, most) for most in (0, 1, 4, 5)] == [[], ["often"], ["often", "rather"], ["a", "b", "c", "often", "rather"]]
+
+
+def test_mix_allows_any_column_names(spark):
+    rows = spark.createDataFrame([(k, "a b c", "s", k, k, k, k) for k in range(4)], "doc_id long, text string, source string, pool int, passes int, slots int, budget int")
+    assert [tuple(r)[3:7] for r in mixing.mix(rows).orderBy("doc_id").collect()] == [(k, k, k, k) for k in range(4)]
+
+
+def test_digest_of_kept_words(spark, scratch):
+    texts = [" one  two\u2028", "one \u2028", "one \x85", "\tone\n two\r\n", "", None, " "]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    for doc_id, (digest,) in by_id(repeats.documents_without_repeats(spark, scratch), "kept_sha256").items():
+        assert digest == hashlib.sha256(" ".join(WORD.findall(texts[doc_id] or "")).encode()).hexdigest()
+
+
+def test_urls_without_known_words_have_the_odds_of_all(spark):
+    found = ["http://a.com/de/%d" % k for k in range(20)] + ["http://b.org/x", "http://zz.net/q", None]
+    pages = spark.createDataFrame([(u, "") for u in found], "url string, html string")
+    assert [r.verdict for r in urls.judge_urls(pages, urls.RULES).collect() if r.rule is None] == ["block", "block"]
+
+
 def test_toxic_examples_vote(spark):
     rows = [(k, f"some text {k} " + ("vile rotten" if k % 4 == 0 else "nice day"), int(k % 4 == 0)) for k in range(80)]
     index = toxicity.build_index(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
