@@ -311,7 +311,8 @@ def write_partitioned_reports(spark: SparkSession, root: str,
     the rows per gameweek folder read back."""
     impact = _transfer_impact(Snapshot.open(spark, root))
     target = target or shared_work_dir(spark, "transfer-impact-by-gw")
-    reports_io.write_csv_by(impact, target, "waiver_gw")
+    # Rows of a gameweek go to few tasks, so that its folder holds few files.
+    reports_io.write_csv_by(impact.hint("rebalance", "waiver_gw"), target, "waiver_gw")
     back = reports_io.read_csv(spark, target, impact.schema, base_path=target)
     return back.groupBy("waiver_gw").agg(F.count(F.lit(1)).alias("row_count"))
 

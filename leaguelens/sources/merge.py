@@ -10,7 +10,9 @@ and may be repeated; after all of them the table equals the full load of all
 rows.
 
 Each merge writes a new committed version of the table, so a merge that dies
-part-way leaves the previous version current and can simply be run again.
+part-way leaves the previous version current and can simply be run again. Where
+the gameweek is part of the key, only the gameweeks that a batch touches are read
+and written; the files of the others stay in place.
 """
 
 from __future__ import annotations
@@ -45,9 +47,13 @@ class MergeTarget:
                        if self.store.exists(self.quarantine_name) else None)
             both = set_aside if current is None else current.unionByName(set_aside)
             self.store.write(self.quarantine_name, both.distinct())
-        current = self.store.read(self.state.name) if self.store.exists(self.state.name) else None
-        return self.store.write(self.state.name,
-                                merge_rows(current, self.state.candidates(batch), self.state))
+        exists, fresh = self.store.exists(self.state.name), self.state.candidates(batch)
+        if "gw" not in (self.state.keys or ()):
+            current = self.store.read(self.state.name) if exists else None
+            return self.store.write(self.state.name, merge_rows(current, fresh, self.state))
+        touched = [r.gw for r in fresh.select("gw").distinct().collect()]  # a season at most
+        current = self.store.read_gameweeks(self.state.name, touched) if exists else None
+        return self.store.write_gameweeks(self.state.name, merge_rows(current, fresh, self.state), touched)
 
     def state_table(self) -> DataFrame:
         """The merged state, with every column it keeps."""

@@ -6,16 +6,28 @@ its newest version that Spark's output committer finished (the folder holds
 ``_SUCCESS``). A job that dies mid-write leaves an uncommitted folder that no
 reader ever sees, and a merge can read the current version while it writes
 the next one, so no write ever overwrites a path it is reading.
+
+A table that grows by gameweek can be written by gameweek: the rows of the
+gameweeks that change go to ``rows-<n>/part=<G>``, and the new version is a small
+file that says where the rows of every gameweek lie. The others are neither read
+nor written again.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version-"
+# Where a version written by gameweek says what its rows are.
+PARTS_FILE = "parts.json"
+NO_GAMEWEEK = "none"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,6 +117,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         shared_work_dir(spark, "checkpoint")
 
 
+def _part(gameweek: int | None) -> str:
+    return NO_GAMEWEEK if gameweek is None else str(gameweek)
+
+
+def _of_gameweeks(column: str, gameweeks: Collection[int | None]):
+    """Whether a row belongs to one of ``gameweeks``; never null."""
+    known = F.coalesce(F.col(column).isin([g for g in gameweeks if g is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in gameweeks else known
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
@@ -137,7 +159,10 @@ class TableStore:
         v = self.current_version(name) if version is None else version
         if v is None:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, v))
+        parts = self._parts(name, v)
+        if parts is None:
+            return self.spark.read.parquet(self.version_path(name, v))
+        return self._read_parts(name, parts, parts["rows"])
 
     def count(self, name: str, version: int | None = None) -> int:
         """Rows of a committed version; Parquet answers from its footers."""
@@ -165,6 +190,50 @@ class TableStore:
         writer.parquet(self.version_path(name, version))
         return version
 
+    def _parts(self, name: str, version: int | None) -> dict | None:
+        """What a version written by gameweek says: its schema, and the folder of
+        each gameweek's rows. None for a version written whole."""
+        text = None if version is None else read_text(self.spark, f"{self.version_path(name, version)}/{PARTS_FILE}")
+        return None if text is None else json.loads(text)
+
+    def _read_parts(self, name: str, parts: dict, keys: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(parts["schema"])
+        paths = [f"{self.root}/{name}/{parts['rows'][k]}" for k in keys if k in parts["rows"]]
+        return (self.spark.read.schema(schema).parquet(*paths) if paths
+                else self.spark.createDataFrame([], schema))
+
+    def read_gameweeks(self, name: str, gameweeks: Collection[int | None], column: str = "gw") -> DataFrame:
+        """The current rows of some gameweeks; only their files are read if the
+        table is written by gameweek."""
+        parts = self._parts(name, self.current_version(name))
+        if parts is not None:
+            return self._read_parts(name, parts, [_part(g) for g in gameweeks])
+        return self.read(name).where(_of_gameweeks(column, gameweeks))
+
+    def write_gameweeks(self, name: str, df: DataFrame, gameweeks: Collection[int | None], column: str = "gw") -> int:
+        """Makes the rows of ``df`` all that the table holds of these gameweeks,
+        and returns the new version. A season bounds their number. The files of
+        other gameweeks stay in place, unless the table was written whole."""
+        current = self.current_version(name)
+        parts = self._parts(name, current)
+        fresh, kept = df.where(_of_gameweeks(column, gameweeks)), {}
+        if parts is not None:
+            kept = {k: path for k, path in parts["rows"].items() if k not in {_part(g) for g in gameweeks}}
+        elif current is not None:
+            fresh = self.read(name).where(~_of_gameweeks(column, gameweeks)).unionByName(fresh)
+        existing = self._versions(name, committed=False)
+        version = existing[-1] + 1 if existing else 1
+        folder = f"rows-{version:09d}-{uuid.uuid4().hex[:8]}"  # a write that failed may have left its own
+        part = F.coalesce(F.col(column).cast("string"), F.lit(NO_GAMEWEEK))
+        (fresh.withColumn("part", part).hint("rebalance", "part")
+         .write.partitionBy("part").parquet(f"{self.root}/{name}/{folder}"))
+        written = {entry.removeprefix("part="): f"{folder}/{entry}"
+                   for entry in list_names(self.spark, f"{self.root}/{name}/{folder}") if entry.startswith("part=")}
+        path = self.version_path(name, version)
+        write_text(self.spark, f"{path}/{PARTS_FILE}", json.dumps({"schema": df.schema.jsonValue(), "rows": kept | written}))
+        write_text(self.spark, f"{path}/_SUCCESS", "")
+        return version
+
     def write_if_absent(self, name: str, df: DataFrame) -> bool:
         """Writes ``df`` as ``name`` only when the table has no committed
         version yet; returns whether it wrote."""

@@ -95,12 +95,9 @@ def _read_or_empty(target: MergeTarget) -> DataFrame:
 def replace_gameweeks(store: TableStore, name: str, fresh: DataFrame,
                       touched: DataFrame, gw_column: str = "gw") -> None:
     """Writes a new version of report ``name``: its rows of the ``touched``
-    gameweeks replaced by ``fresh``, all other rows kept."""
-    touched = touched.select(F.col("gw").alias(gw_column)).distinct()
-    if store.exists(name):
-        kept = store.read(name).join(F.broadcast(touched), gw_column, "left_anti")
-        fresh = kept.unionByName(fresh)
-    store.write(name, fresh)
+    gameweeks replaced by ``fresh``. The files of all others stay in place."""
+    gameweeks = [r.gw for r in touched.select("gw").distinct().collect()]  # a season at most
+    store.write_gameweeks(name, fresh, gameweeks, gw_column)
 
 
 def _gws(batch: DataFrame, state_name: str, shift: int = 0) -> DataFrame:
