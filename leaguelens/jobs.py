@@ -14,42 +14,55 @@ from pyspark.sql import functions as F
 from leaguelens import refresh
 from leaguelens.plans import hindsight, holdings, lineups, quality, reports, season, standings, transfers
 from leaguelens.sources import reports_io
+from leaguelens.sources.loads import rejected_of
 from leaguelens.sources.snapshot import Snapshot
 from leaguelens.sources.store import TableStore, materialize, shared_work_dir
 
 
 # --- canonical loads -------------------------------------------------------
 
-def load_leagues(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).leagues
+def _load(spark: SparkSession, root: str, out: str | None, name: str, source: str) -> DataFrame:
+    """Writes canonical table ``name`` and the rows of its ``source`` that were set
+    aside (``quarantine_<source>``) under ``out``, both replacing what was there,
+    and returns the table."""
+    snap, store = Snapshot.open(spark, root), TableStore(spark, out or shared_work_dir(spark, "loads"))
+    store.write(name, snap.table(name))
+    set_aside = rejected_of(source, snap.raw[source])
+    if set_aside is not None:
+        store.write(f"quarantine_{source}", set_aside)
+    return store.read(name)
+
+
+def load_leagues(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_leagues", "leagues")
 
 
-def load_league_entries(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).entries
+def load_league_entries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_league_entries", "league_entries")
 
 
-def load_event_status(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).event_status
+def load_event_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_event_status", "event_status")
 
 
-def load_players(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).players
+def load_players(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_players", "player_pool")
 
 
-def load_team_history(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).team_history
+def load_team_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_team_history", "entry_history")
 
 
-def load_player_points(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).player_points
+def load_player_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_player_points", "live_stats")
 
 
-def load_lineups(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).picks
+def load_lineups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_lineups", "lineup_docs")
 
 
-def load_swap_requests(spark: SparkSession, root: str) -> DataFrame:
-    return Snapshot.open(spark, root).transactions
+def load_swap_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _load(spark, root, out, "load_swap_requests", "swap_requests")
 
 
 # --- season ------------------------------------------------------------------

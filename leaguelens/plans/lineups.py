@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import FIRST_BENCH_SLOT, decode_position
+from leaguelens.operators.lookup import join_lookup
 
 # Relative standard deviation of the distinct-count sketch; four of them stay
 # inside a 2% error.
@@ -32,7 +33,7 @@ def scored_picks(picks: DataFrame, player_points: DataFrame, players: DataFrame)
     scores = (player_points.join(kinds, "player_id", "left")
               .select("player_id", "gw", "points",
                       decode_position(F.col("element_type")).alias("player_type")))
-    return (picks.join(scores, ["player_id", "gw"])
+    return (join_lookup(picks, scores, ["player_id", "gw"])
             .select("league_id", "team_id", "gw", "slot", "player_id", "points", "player_type"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from leaguelens import schemas
-from leaguelens.sources.snapshot import Snapshot
+from leaguelens.sources.snapshot import STORED, Snapshot
 from leaguelens.sources.store import TableStore
 
 # Columns of a set of documents.
@@ -126,11 +126,9 @@ def ingest_documents(spark: SparkSession, documents: DataFrame, store_root: str)
     snap, store = Snapshot(spark, landed_tables(documents)), TableStore(spark, store_root)
     store.write("load_league_entries", snap.entries)
     snap.entries = store.read("load_league_entries")  # the lineups need them too
-    tables = {"load_leagues": snap.leagues, "load_event_status": snap.event_status, "load_players": snap.players,
-              "load_team_history": snap.team_history, "load_player_points": snap.player_points,
-              "load_lineups": snap.picks, "load_swap_requests": snap.transactions,
-              "quarantine_documents": unreadable_documents(documents)}
-    for name, table in tables.items():
-        store.write(name, table)
-    counts = [(name, store.count(name)) for name in ("load_league_entries", *tables) if name.startswith("load_")]
+    for name in STORED:
+        if name != "load_league_entries":
+            store.write(name, snap.table(name))
+    store.write("quarantine_documents", unreadable_documents(documents))
+    counts = [(name, store.count(name)) for name in STORED]
     return spark.createDataFrame(counts, "output string, row_count long")

@@ -37,6 +37,14 @@ def read_landed(spark: SparkSession, root: str, table: str,
     return reader.parquet(*new) if new else spark.createDataFrame([], schemas.RAW_TABLES[table])
 
 
+# Canonical tables by the names that they are stored under.
+STORED = {
+    "load_leagues": "leagues", "load_league_entries": "entries", "load_event_status": "event_status",
+    "load_players": "players", "load_team_history": "team_history", "load_player_points": "player_points",
+    "load_lineups": "picks", "load_swap_requests": "transactions",
+}
+
+
 class Snapshot:
     """The landed tables of one snapshot and the canonical tables built from them."""
 
@@ -53,6 +61,10 @@ class Snapshot:
         """A copy with some landed tables replaced."""
         return Snapshot(self.spark, {**self.raw, **frames})
 
+    def table(self, name: str) -> DataFrame:
+        """The canonical table with the name that it is stored under."""
+        return getattr(self, STORED[name])
+
     @cached_property
     def leagues(self) -> DataFrame:
         return loads.load_leagues(self.raw["leagues"])
