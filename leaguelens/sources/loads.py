@@ -111,8 +111,12 @@ def lineup_picks(documents: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per pick of the lineup documents (one per path, keys parsed)
     of listed teams. Captaincy and multiplier fields are dropped."""
     listed = entries.select("league_id", "team_id")
-    docs = documents.join(listed, ["league_id", "team_id"], "left_semi")
-    return (docs.select("league_id", "team_id", "gw", F.inline("picks"))
+    return document_picks(documents.join(listed, ["league_id", "team_id"], "left_semi"))
+
+
+def document_picks(documents: DataFrame) -> DataFrame:
+    """One row per pick of the lineup documents, of listed teams or not."""
+    return (documents.select("league_id", "team_id", "gw", F.inline("picks"))
             .select("league_id", "team_id", "gw",
                     F.col("position").alias("slot"), F.col("element").alias("player_id")))
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaguelens.sources import loads
-from leaguelens.sources.state import STATE_TABLES, SWAP_COLUMNS, merge_rows
+from leaguelens.sources.state import MERGED_TABLES, SWAP_COLUMNS, merge_rows
 from leaguelens.sources.store import TableStore
 
 # Public columns of the state tables that keep more than they show.
@@ -32,7 +32,7 @@ class MergeTarget:
 
     def __init__(self, spark: SparkSession, store_root: str, state_name: str):
         self.spark = spark
-        self.state = STATE_TABLES[state_name]
+        self.state = MERGED_TABLES[state_name]
         self.store = TableStore(spark, store_root)
         self.quarantine_name = f"quarantine_{self.state.source}"
 

@@ -49,6 +49,10 @@ def _status_rows(df: DataFrame) -> DataFrame:
                      "fetched_at")
 
 
+def _player_rows(df: DataFrame) -> DataFrame:
+    return loads.load_players(df.where(F.col("id").isNotNull()))
+
+
 def _history_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("entry").isNotNull() & F.col("event").isNotNull()).select(
         F.col("entry").alias("team_id"), F.col("event").alias("gw"), "id", "points",
@@ -92,6 +96,12 @@ STATE_TABLES: dict[str, StateTable] = {s.name: s for s in (
     StateTable("swap_state", "swap_requests", ("txn_id",), ("fetched_at",), _swap_rows),
 )}
 
+# All tables that batches can be merged into. A refresh reads the footballers whole,
+# a stream merges them as well. They carry no time of landing, so a known position
+# wins over none.
+MERGED_TABLES = STATE_TABLES | {"load_players": StateTable(
+    "load_players", "player_pool", ("player_id",), ("element_type", "web_name"), _player_rows)}
+
 
 def merge_rows(current: DataFrame | None, new_rows: DataFrame, state: StateTable) -> DataFrame:
     """The state after merging ``new_rows`` (already in the table's shape)

@@ -29,7 +29,7 @@ from leaguelens.plans import lineups, standings, transfers
 from leaguelens.sources import loads
 from leaguelens.sources.merge import MergeTarget
 from leaguelens.sources.snapshot import read_landed
-from leaguelens.sources.state import STATE_TABLES
+from leaguelens.sources.state import MERGED_TABLES, STATE_TABLES
 from leaguelens.sources.store import TableStore, ensure_checkpoint_dir, shared_work_dir
 
 
@@ -79,7 +79,7 @@ def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
 
 
 def _empty_state(spark: SparkSession, state_name: str) -> DataFrame:
-    state = STATE_TABLES[state_name]
+    state = MERGED_TABLES[state_name]
     return state.candidates(spark.createDataFrame([], schemas.RAW_TABLES[state.source]))
 
 
@@ -105,6 +105,16 @@ def _gws(batch: DataFrame, state_name: str, shift: int = 0) -> DataFrame:
     return rows.select((F.col("gw") + F.lit(shift)).alias("gw")).distinct()
 
 
+def reported_gameweeks(store: TableStore, report: str, swap_rows: DataFrame) -> DataFrame | None:
+    """Gameweeks under which a report lists the landed requests so far, since a
+    request may move to another one; None before the first report. The report is
+    written last, so a batch that is repeated after a failure finds them again."""
+    if not store.exists(report):
+        return None
+    ids = STATE_TABLES["swap_state"].candidates(swap_rows).select("txn_id")
+    return store.read(report).join(ids, "txn_id", "left_semi").select(F.col("waiver_gw").alias("gw"))
+
+
 # --- canonical tables ----------------------------------------------------------
 
 def _stream_state(spark: SparkSession, landing: str, out: str | None, state_name: str,
@@ -229,13 +239,11 @@ def stream_transfer_impact(spark: SparkSession, landing: str, out: str | None =
         batch = batch.persist()
         swap_rows = untag(batch, "swap_requests")
         live_rows = untag(batch, "live_stats")
-        # A request may move to another gameweek; its old one is touched too.
-        ids = STATE_TABLES["swap_state"].candidates(swap_rows).select("txn_id")
-        replaced = _read_or_empty(swaps).join(ids, "txn_id", "left_semi").select("gw")
+        replaced = reported_gameweeks(store, "transfer_impact", swap_rows)
         swaps.merge(swap_rows)
         points.merge(live_rows)
-        touched = (_gws(swap_rows, "swap_state").unionByName(replaced)
-                   .unionByName(_gws(live_rows, "load_player_points", -1)).distinct())
+        touched = _gws(swap_rows, "swap_state").unionByName(_gws(live_rows, "load_player_points", -1))
+        touched = (touched if replaced is None else touched.unionByName(replaced)).distinct()
         week_swaps = _read_or_empty(swaps).join(F.broadcast(touched), "gw", "left_semi")
         fresh = transfers.transfer_impact(week_swaps, _read_or_empty(points), players, entries)
         replace_gameweeks(store, "transfer_impact", fresh, touched, "waiver_gw")

@@ -2,10 +2,11 @@ import itertools
 import os
 
 from builders import entry, frame, history, lineup, live, pick, player, rows, swap
-from leaguelens.plans import lineups, standings, transfers
+from leaguelens.plans import lineups, quality, standings, transfers
 from leaguelens.sources import loads
 from leaguelens.sources.merge import MergeTarget
 from leaguelens.streaming import live as streams
+from leaguelens.streaming.summary import stream_season_summary
 
 LIVE = [live(7, 12, 3, fetched=0), live(7, 12, 5, fetched=2, bonus=2), live(7, 12, 5, fetched=2, bonus=2),
         live(8, 12, 1, fetched=1), live(8, 11, 4, fetched=0), live(0, 12, 1, key="bad")]
@@ -120,3 +121,39 @@ def test_swaps_and_lineups_may_land_before_scores(spark, scratch):
     _land(spark, landing, "lineup_docs-0", "lineup_docs", [lineup(1, 10, 4, [pick(101, 1), pick(100, 12)])])
     assert rows(streams.stream_transfer_impact(spark, landing, f"{out}/t"), "txn_id", "net_pts") == [(1, None)]
     assert streams.stream_bench_loss(spark, landing, f"{out}/b").count() == 0
+
+
+def test_season_summary_follows_names_and_positions_that_land_late(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing)
+    shown = ("team_id", "team_name", "total_points", "accepted_swaps", "swap_net", "bench_pts")
+    landed = {}
+
+    def after(**tables):
+        for table, rows_ in tables.items():
+            landed.setdefault(table, []).extend(rows_)
+            _land(spark, landing, f"{table}-{len(landed[table])}", table, rows_)
+        return stream_season_summary(spark, landing, out)
+
+    # Positions aren't known yet, so all footballers are alike; team 11 isn't listed.
+    first = after(entry_history=[history(1, 10, 4, 5, 30), history(2, 10, 3, 9, 25), history(3, 11, 4, 7, 7)],
+                  live_stats=[live(100, 4, 3), live(101, 4, 1), live(100, 5, 2), live(101, 5, 6)],
+                  swap_requests=[swap(1, 1, 10, 3, 100, 101, fetched=0), swap(2, 1, 11, 3, 100, 101, fetched=0)],
+                  lineup_docs=[lineup(1, 10, 4, [pick(101, 1), pick(100, 12)])],
+                  league_entries=[entry(1, 10, "Made-up FC", "Ann", fetched=2)])
+    assert rows(first, *shown) == [(10, "Made-up FC", 30, 1, 2, -2)]
+    # A later listing renames the team, an older one doesn't; a request moves.
+    last = after(player_pool=[player(100, "P", 3), player(101, "Q", 4)],
+                 league_entries=[entry(1, 10, "New FC", "Ann", fetched=3), entry(1, 10, "Old FC", "Ann", fetched=1),
+                                 entry(1, 11, "Late FC", "Bob", fetched=1)],
+                 swap_requests=[swap(1, 1, 10, 4, 100, 101, fetched=1)] * 2)
+    assert rows(last, *shown) == [(10, "New FC", 30, 1, -4, 0), (11, "Late FC", 7, 1, 2, 0)]
+    every = {t: frame(spark, t, r) for t, r in landed.items()}
+    ent, pl = loads.load_league_entries(every["league_entries"]), loads.load_players(every["player_pool"])
+    pts = loads.load_player_points(every["live_stats"])
+    picks = loads.load_lineups(every["lineup_docs"], ent)
+    by_position = lineups.bench_loss_by_position(lineups.bench_gaps(lineups.scored_picks(picks, pts, pl)), ent, ordered=False)
+    scored = transfers.score_swaps(loads.load_swap_requests(every["swap_requests"]), pts)
+    want = quality.team_season_summary(ent, loads.load_team_history(every["entry_history"]),
+                                       transfers.transfer_net_by_team(scored, ent), lineups.bench_loss_by_team(by_position))
+    assert rows(last) == rows(want)

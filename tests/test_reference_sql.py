@@ -5,7 +5,7 @@ import pytest
 
 from leaguelens import jobs
 from leaguelens.plans.reference_sql import names, reference_sql
-from leaguelens.streaming import live
+from leaguelens.streaming import live, summary
 from oracle import diff
 
 # Jobs whose reference query states what another step returns.
@@ -20,12 +20,13 @@ SQL_OF = {
     "stream_running_standings": "running_standings",
     "stream_transfer_impact": "transfer_impact",
     "stream_bench_loss": "bench_loss_by_position",
+    "stream_season_summary": "team_season_summary",
 }
 CASES = sorted([n for n in names() if hasattr(jobs, n)] + list(SQL_OF))
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(live, name)
+    return getattr(jobs, name, None) or getattr(live, name, None) or getattr(summary, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
