@@ -6,6 +6,10 @@ each term and block of examples, the largest weight, which bounds the cosine
 that any example of a block can reach; blocks that cannot hold one of the
 nearest are skipped. The neighbours vote with their cosines, and their ids are
 the evidence for the score.
+
+Texts and examples without any of those terms are compared as whole texts, over
+all their words. There only near copies vote: unlike texts share common words,
+which say nothing about toxicity.
 """
 
 from __future__ import annotations
@@ -17,17 +21,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.llm.sampling import about, held_out
-from leaguelens.llm.text import schema_with, slices
+from leaguelens.llm.text import schema_with, slices, words_of
 from leaguelens.sources.store import materialize
 
 #: Letters of the word starts that stand for all words with that start.
 STEMS = (4, 5)
 NEIGHBOURS = 15
 BLOCK = 64
+#: Least cosine of whole texts at which an example votes.
+COPY = 0.6
 #: Weight of the examples' overall share of toxic ones among the votes.
 PRIOR_WEIGHT = 0.25
 #: Words that a task remembers the terms of.
@@ -98,6 +105,62 @@ def telling_terms(examples: DataFrame, most: int) -> list[str]:
     return [r.term for r in rows]
 
 
+def word_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The names of each text's distinct words, and how often it has them."""
+    words = words_of(column, lower=True)
+    names, edges = words.names(), np.searchsorted(words.row, np.arange(words.rows + 1))
+    for start, end in zip(edges[:-1], edges[1:]):
+        yield np.unique(names[start:end], return_counts=True)
+
+
+class WholeTexts:
+    """Examples as TF-IDF vectors over all their words."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]):
+        self.ids, self.toxic = ids, toxic
+        of = np.repeat(np.arange(len(ids)), [len(names) for names, _ in counts])
+        names = np.concatenate([np.zeros(0, np.uint64), *(names for names, _ in counts)])
+        times = np.concatenate([np.zeros(0), *(times for _, times in counts)])
+        self.words, term, held = np.unique(names, return_inverse=True, return_counts=True)
+        self.idf = np.log(1 + len(ids) / held)
+        self.unknown = np.log(1 + len(ids))
+        weight = (1 + np.log(times)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(of, weight**2, len(ids)))[of]
+        order = np.argsort(term, kind="stable")
+        self.first = np.append(0, np.cumsum(held))
+        self.of, self.weight = of[order].astype(np.int32), weight[order].astype(np.float32)
+
+    def copies(self, names: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples with a cosine of ``COPY`` or more, and the cosines.
+
+        Words are taken from the rarest on. Once the rest of the text's vector is
+        shorter than ``COPY``, an example that shared no word so far can't reach
+        it; most texts end there, without a look at the lists of common words.
+        """
+        none = np.zeros(0, np.int64), np.zeros(0)
+        if not len(names) or not len(self.words):
+            return none
+        term = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
+        known = self.words[term] == names
+        weight = (1 + np.log(times)) * np.where(known, self.idf[term], self.unknown)
+        weight, term = (weight / np.sqrt((weight**2).sum()))[known], term[known]
+        order = np.argsort(-self.idf[term], kind="stable")
+        weight, term = weight[order], term[order]
+        rest = np.sqrt(np.cumsum(weight[::-1]**2)[::-1])
+        rare = np.count_nonzero(rest >= COPY - 1e-6)
+        start, end = self.first[term], self.first[term + 1]
+        if not rare:
+            return none
+        cosine = np.zeros(len(self.ids))
+        for k, (a, b) in enumerate(zip(start.tolist(), end.tolist())):  # an example has a word once
+            cosine[self.of[a:b]] += weight[k] * self.weight[a:b]
+            if k == rare - 1 and not cosine.any():
+                return none
+        near = np.flatnonzero(cosine >= COPY)
+        best = near[np.lexsort((self.ids[near], -cosine[near]))[:NEIGHBOURS]]
+        return best, cosine[best]
+
+
 @dataclass
 class ExampleIndex:
     """Examples in blocks, with the postings of each term."""
@@ -110,6 +173,7 @@ class ExampleIndex:
     block_max: np.ndarray = field(repr=False)
     share: float  # of toxic among all examples
     share_without: float  # among examples without any of the terms
+    whole: WholeTexts  # those examples
 
     def nearest(self, counts: Mapping[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """The examples of highest cosine with a text, and the cosines."""
@@ -136,11 +200,19 @@ class ExampleIndex:
         return best, cosine[best]
 
     def score(self, counts: Mapping[int, int]) -> tuple[float, list[int]]:
-        if not counts:
-            return self.share_without, []
+        """The score of a text with some of the terms, and the ids that voted."""
         best, cosine = self.nearest(counts)
-        votes = cosine**2
-        return float((votes @ self.toxic[best] + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT)), self.ids[best].tolist()
+        return _vote(cosine, self.toxic[best], self.share), self.ids[best].tolist()
+
+    def score_whole(self, names: np.ndarray, times: np.ndarray) -> tuple[float, list[int]]:
+        """The same for a text with none of the terms, from all its words."""
+        best, cosine = self.whole.copies(names, times)
+        return _vote(cosine, self.whole.toxic[best], self.share_without), self.whole.ids[best].tolist()
+
+
+def _vote(cosine: np.ndarray, toxic: np.ndarray, share: float) -> float:
+    votes = cosine**2
+    return float((votes @ toxic + PRIOR_WEIGHT * share) / (votes.sum() + PRIOR_WEIGHT))
 
 
 def build_index(examples: DataFrame, most_terms: int = 4096) -> ExampleIndex:
@@ -152,11 +224,18 @@ def build_index(examples: DataFrame, most_terms: int = 4096) -> ExampleIndex:
         memory = TermMemory(terms)
         for batch in slices(batches, "text"):
             found = [memory.counts(t) for t in batch.column("text").to_pylist()]
+            whole = [(n.view(np.int64), k) if not c else (None, None) for c, (n, k) in zip(found, word_counts(batch.column("text")))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic").cast(pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int64())),
-                 pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "counts"])
-
-    rows = examples.mapInArrow(vectors, "doc_id long, toxic long, terms array<long>, counts array<long>").toArrow().to_pylist()
+                 pa.array([list(c.values()) for c in found], pa.list_(pa.int64())),
+                 *(pa.array([w[k] for w in whole], pa.list_(pa.int64())) for k in (0, 1))], ["doc_id", "toxic", "terms", "counts", "names", "times"])
+
+    form = "doc_id long, toxic long, terms array<long>, counts array<long>, names array<long>, times array<long>"
+    table = examples.mapInArrow(vectors, form).toArrow()
+    plain = table.filter(pc.is_valid(table.column("names"))).sort_by("doc_id")
+    whole = WholeTexts(plain.column("doc_id").fill_null(0).to_numpy(), plain.column("toxic").to_numpy().astype(np.float64),
+                       [(n.values.to_numpy().view(np.uint64), k.values.to_numpy()) for n, k in zip(plain.column("names"), plain.column("times"))])
+    rows = table.drop_columns(["names", "times"]).to_pylist()
     without = [r["toxic"] for r in rows if not r["terms"]]
     # Examples with the same terms stand together, so that blocks differ and their bounds are tight.
     used = sorted((r for r in rows if r["terms"]), key=lambda r: (sorted(r["terms"]), r["doc_id"] or 0))
@@ -175,15 +254,16 @@ def build_index(examples: DataFrame, most_terms: int = 4096) -> ExampleIndex:
         postings.append((where, value))
     share = (sum(r["toxic"] for r in rows) + 0.5) / (len(rows) + 1) if rows else 0.0
     return ExampleIndex(terms, idf, np.array([r["doc_id"] or 0 for r in used], np.int64), np.array([r["toxic"] for r in used], np.float64),
-                        postings, block_max, min(share, 0.49), min((sum(without) + 0.5) / (len(without) + 1), 0.49) if rows else 0.0)
+                        postings, block_max, min(share, 0.49), min((sum(without) + 0.5) / (len(without) + 1), 0.49) if rows else 0.0, whole)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     """Adds ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``evidence``,
     the ids of the neighbours that voted.
 
-    A text with none of the terms, an empty and a null one among them, has the
-    share of toxic examples among those without any. Existing columns with
+    A text with none of the terms that is no near copy of an example, an empty and
+    a null one among them, has the share of toxic examples among those without any.
+    Existing columns with
     these names are replaced.
     """
     docs = docs.drop("score", "predicted", "evidence")
@@ -192,7 +272,9 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = TermMemory(shared.value.terms)
         for batch in slices(batches, text):
-            found = [shared.value.score(memory.counts(t)) for t in batch.column(text).to_pylist()]
+            counts = [memory.counts(t) for t in batch.column(text).to_pylist()]
+            others = word_counts(batch.column(text).filter(pa.array([not c for c in counts], pa.bool_())))
+            found = [shared.value.score(c) if c else shared.value.score_whole(*next(others)) for c in counts]
             scores = np.array([s for s, _ in found])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array((scores >= 0.5).astype(np.int32)), pa.array([e for _, e in found], pa.list_(pa.int64()))],

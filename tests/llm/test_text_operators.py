@@ -243,6 +243,17 @@ def test_toxic_examples_vote(spark):
     assert by_id(toxicity.score_toxicity(asked, index), "predicted") == {1: (1,), 2: (0,), 3: (0,), 4: (0,)}
 
 
+def test_a_copy_of_the_only_toxic_example_is_toxic(spark):
+    random = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in random.integers(0, 300, 40)) for _ in range(60)]  # made up
+    examples = spark.createDataFrame([(k, t, int(k == 7)) for k, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    asked = [texts[7], texts[7].upper() + " more", texts[8], "w1 w2", "", None]
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), toxicity.build_index(examples))
+    found = {r.doc_id: r for r in scored.collect()}
+    assert [found[k].predicted for k in range(6)] == [1, 1, 0, 0, 0, 0]
+    assert found[0].evidence == [7] and found[2].evidence == [8] and found[5].evidence == []
+
+
 def test_url_rules_come_before_the_classifier(spark):
     pages = [(1, "http://A.example.org/es/1?x", "<p>the ring</p>"), (2, "http://example.org/x", ""), (3, "http://thering.net/a", None), (4, None, None), (5, "no url", "x")]
     rows = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), urls.RULES).collect()}
