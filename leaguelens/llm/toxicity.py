@@ -31,6 +31,7 @@ from leaguelens.sources.store import materialize
 
 #: Letters of the word starts that stand for all words with that start.
 STEMS = (4, 5)
+AGAIN = 3
 NEIGHBOURS = 15
 BLOCK = 64
 #: Least cosine of whole texts at which an example votes.
@@ -50,26 +51,31 @@ def terms_of_word(raw: str) -> tuple[str, ...]:
 
 
 class TermMemory(dict):
-    """The known terms of each word, worked out once for each word."""
+    """The terms of each word, worked out once for each word. A term that a text
+    has ``AGAIN`` times or more stands for another one too, with a plus: some
+    words are harmless once, but not when a text keeps coming back to them."""
 
     def __init__(self, known: Mapping[str, int] | None = None):
         super().__init__()
         self.known = known
+        self.wanted = None if known is None else {t.removesuffix("+") for t in known}
 
     def __missing__(self, raw: str) -> tuple:
         found = terms_of_word(raw)
-        if self.known is not None:
-            found = tuple(self.known[t] for t in found if t in self.known)
+        if self.wanted is not None:
+            found = tuple(t for t in found if t in self.wanted)
         if len(self) >= REMEMBERED:
             self.clear()
         self[raw] = found
         return found
 
-    def counts(self, text: str | None) -> Counter:
+    def counts(self, text: str | None) -> dict:
+        """How often a text has each term; known terms go by their numbers."""
         counts: Counter = Counter()
         for found in filter(None, map(self.__getitem__, (text or "").split())):
             counts.update(found)
-        return counts
+        counts.update({t + "+": n for t, n in counts.items() if n >= AGAIN})
+        return counts if self.known is None else {self.known[t]: n for t, n in counts.items() if t in self.known}
 
 
 def telling_terms(examples: DataFrame, most: int) -> list[str]:
