@@ -243,6 +243,13 @@ def test_toxic_examples_vote(spark):
     assert by_id(toxicity.score_toxicity(asked, index), "predicted") == {1: (1,), 2: (0,), 3: (0,), 4: (0,)}
 
 
+def test_words_that_come_back_are_terms_of_their_own():
+    memory = toxicity.TermMemory({"bad": 0, "bad+": 1, "good+": 2})
+    assert memory.counts("Bad good, bad! good") == {0: 2}
+    assert memory.counts("bad bad bad good good good") == {0: 3, 1: 3, 2: 3}
+    assert memory.counts(None) == {}
+
+
 def test_a_copy_of_the_only_toxic_example_is_toxic(spark):
     random = np.random.default_rng(4)
     texts = [" ".join(f"w{k}" for k in random.integers(0, 300, 40)) for _ in range(60)]  # made up
