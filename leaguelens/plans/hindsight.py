@@ -85,12 +85,14 @@ def season_without_swaps(picks: DataFrame, positions: DataFrame, player_points:
 def missed_free_agents(picks: DataFrame, player_points: DataFrame, players: DataFrame, k: int = MISSED) -> DataFrame:
     """For each league and gameweek the ``k`` best-scoring footballers that no
     lineup of the league named. A gameweek's footballers are ranked once for all
-    leagues; a league takes the first that it doesn't own."""
+    leagues; a league takes the first that it doesn't own, and so looks at no more of
+    them than it owns and ``k``."""
     owned = picks.groupBy("league_id", "gw").agg(F.collect_set("player_id").alias("owned"))
     order = F.sort_array(F.collect_list(F.struct((-F.col("points")).alias("worst"), "player_id")))
     ranked = player_points.where("points is not null").groupBy("gw").agg(order.getField("player_id").alias("ranked"))
+    best = F.slice("ranked", F.lit(1), F.size("owned") + k)
     free = owned.join(ranked, "gw").select(
-        "league_id", "gw", F.posexplode(F.slice(F.array_except("ranked", "owned"), 1, k)).alias("place", "player_id"))
+        "league_id", "gw", F.posexplode(F.slice(F.array_except(best, "owned"), 1, k)).alias("place", "player_id"))
     names = players.select("player_id", "web_name", "element_type")
     return (free.join(player_points.select("player_id", "gw", "points"), ["player_id", "gw"])
             .join(names, "player_id", "left")

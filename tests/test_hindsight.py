@@ -69,3 +69,12 @@ def test_points_are_split_by_the_last_swap_that_brought_the_footballer(spark):
     snap = held_snapshot(spark)
     got = rows(holdings.points_by_origin(snap.picks, snap.player_points, snap.transactions))
     assert got == [(1, 10, "draft", 1, 1, 0), (1, 10, "f", 1, 1, 50), (1, 10, "w", 2, 2, 13)]
+
+
+def test_a_league_looks_no_further_than_the_footballers_it_owns(spark):
+    snap = snapshot(spark, league_entries=[entry(1, 10, "Made-up Team", "Ann"), entry(2, 20, "Other", "Bob")],
+                    lineup_docs=[lineup(1, 10, 1, [pick(1, 1), pick(2, 2), pick(4, 12), pick(99, 13)]), lineup(2, 20, 1, [pick(30, 1)])],
+                    live_stats=[live(k, 1, 100 - k) for k in range(1, 31)], player_pool=[player(3, "Three", 1)])
+    missed = hindsight.missed_free_agents(snap.picks, snap.player_points, snap.players, 3)
+    assert rows(missed, "league_id", "place", "player_id") == [(1, 1, 3), (1, 2, 5), (1, 3, 6), (2, 1, 1), (2, 2, 2), (2, 3, 3)]
+    assert "array_except(slice(" in missed._jdf.queryExecution().optimizedPlan().toString()
