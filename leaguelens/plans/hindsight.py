@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import FIRST_BENCH_SLOT, POSITION_LABELS, decode_position
-from leaguelens.operators.lookup import join_lookup
 from leaguelens.operators.ranking import competition_rank
+from leaguelens.plans.lineups import join_scores
 
 TEAM = ("league_id", "team_id")
 LINEUP = (*TEAM, "gw")
@@ -32,18 +32,12 @@ def _highest(points: str, n: str) -> Column:
                        F.lit(0).cast("long"), lambda total, p: total + p)
 
 
-def _scores(player_points: DataFrame) -> DataFrame:
-    return player_points.select("player_id", "gw", F.coalesce("points", F.lit(0)).alias("points"))
-
-
 def lineup_positions(picks: DataFrame, player_points: DataFrame, players: DataFrame) -> DataFrame:
     """For each lineup and position the number of starters ``n``, their points
     and the highest that as many of the squad could have had. The lineups are
     shuffled once, for this and for sums over a lineup."""
-    kinds = players.select("player_id", _position(F.col("element_type")).alias("position"))
-    valued = join_lookup(picks, _scores(player_points), ["player_id", "gw"], "left")
-    valued = (valued.join(kinds, "player_id", "left")
-              .select(*LINEUP, "slot", F.coalesce("position", F.lit(0)).alias("position"),
+    valued = (join_scores(picks, player_points, players, "left")
+              .select(*LINEUP, "slot", _position(F.col("element_type")).alias("position"),
                       F.coalesce("points", F.lit(0)).alias("points"))
               .repartition(*LINEUP))
     starter = F.col("slot") < FIRST_BENCH_SLOT
@@ -72,7 +66,7 @@ def season_without_swaps(picks: DataFrame, positions: DataFrame, player_points:
     opening = (picks.where("slot is not null").join(first, list(LINEUP)).join(kinds, "player_id", "left")
                .select(*TEAM, "player_id", F.coalesce("position", F.lit(0)).alias("position")))
     fielded = positions.where("n > 0").select(*LINEUP, "position", "n").join(opening, [*TEAM, "position"])
-    held = (join_lookup(fielded, _scores(player_points), ["player_id", "gw"], "left")
+    held = (join_scores(fielded, player_points, how="left")
             .groupBy(*LINEUP, "position", "n").agg(F.collect_list(F.coalesce("points", F.lit(0))).alias("squad"))
             .groupBy(*TEAM).agg(F.sum(_highest("squad", "n")).alias("held_total")))
     totals = (positions.groupBy(*TEAM).agg(F.sum("best").alias("squad_total")).join(held, list(TEAM), "left")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import FIRST_BENCH_SLOT
-from leaguelens.operators.lookup import join_lookup
+from leaguelens.plans.lineups import join_scores
 from leaguelens.plans.transfers import ACCEPTED
 
 TEAM = ("league_id", "team_id")
@@ -71,9 +71,8 @@ def points_by_origin(picks: DataFrame, player_points: DataFrame, transactions: D
     got = (transactions.where(F.col("result") == ACCEPTED)
            .groupBy(*TEAM, F.col("player_in_id").alias("player_id"))
            .agg(F.collect_list(F.struct("gw", "added", "txn_id", "kind")).alias("swaps")))
-    scores = player_points.select("player_id", "gw", "points")
     latest = F.array_max(F.filter("swaps", lambda s: s["gw"] <= F.col("gw")))
-    starts = (join_lookup(picks.where(F.col("slot") < FIRST_BENCH_SLOT), scores, ["player_id", "gw"], "left")
+    starts = (join_scores(picks.where(F.col("slot") < FIRST_BENCH_SLOT), player_points, how="left")
               .join(got, [*TEAM, "player_id"], "left")
               .select(*TEAM, "player_id", F.coalesce(latest["kind"], F.lit(DRAFTED)).alias("origin"),
                       F.coalesce("points", F.lit(0)).alias("points")))

@@ -25,16 +25,30 @@ def _last(*cols: str):
     return [F.asc_nulls_last(c) for c in cols]
 
 
+def join_scores(picks: DataFrame, player_points: DataFrame, players: DataFrame | None = None,
+                how: str = "inner") -> DataFrame:
+    """Picks with that gameweek's ``points`` and, given ``players``, the footballer's
+    ``element_type``; a left join keeps picks without a score row.
+
+    A footballer's whole season is one row of the lookup table. That is far smaller
+    than a row for each score, so the picks, by far the largest table, can stay
+    where they are."""
+    season = F.map_from_entries(F.collect_list(F.struct("gw", "points")))
+    seasons = player_points.groupBy("player_id").agg(season.alias("_season"))
+    if players is not None:
+        seasons = seasons.join(players.select("player_id", "element_type"), "player_id", "full")
+    joined = join_lookup(picks, seasons, ["player_id"], how)
+    if how == "inner":
+        joined = joined.where(F.map_contains_key("_season", F.col("gw")))
+    return joined.withColumn("points", F.element_at("_season", F.col("gw"))).drop("_season")
+
+
 def scored_picks(picks: DataFrame, player_points: DataFrame, players: DataFrame) -> DataFrame:
     """Picks with that gameweek's score and the footballer's position label;
-    picks without a score row are dropped. The positions join the scores, so
-    that the picks, by far the largest table, are joined once."""
-    kinds = players.select("player_id", "element_type")
-    scores = (player_points.join(kinds, "player_id", "left")
-              .select("player_id", "gw", "points",
-                      decode_position(F.col("element_type")).alias("player_type")))
-    return (join_lookup(picks, scores, ["player_id", "gw"])
-            .select("league_id", "team_id", "gw", "slot", "player_id", "points", "player_type"))
+    picks without a score row are dropped."""
+    return (join_scores(picks, player_points, players)
+            .select("league_id", "team_id", "gw", "slot", "player_id", "points",
+                    decode_position(F.col("element_type")).alias("player_type")))
 
 
 def bench_gaps(scored: DataFrame, first_bench_slot: int = FIRST_BENCH_SLOT) -> DataFrame:

@@ -1,11 +1,14 @@
 """Lookup joins on both sides of their size limit, and loads as stored tables.
 All rows are made up."""
 
+from functools import partial
+
 import pytest
 
-from builders import history, rows, snapshot
+from builders import entry, history, lineup, live, pick, player, rows, snapshot
 from leaguelens import jobs
 from leaguelens.operators.lookup import join_lookup
+from leaguelens.plans import lineups
 from leaguelens.sources.store import TableStore
 
 
@@ -20,6 +23,18 @@ def test_lookup_join_is_the_same_however_large(spark, most):
     assert ("strategy=broadcast" in plan) == (most == 2)
 
 
+def test_scores_of_few_footballers_are_a_small_lookup_however_many_gameweeks(spark, monkeypatch):
+    monkeypatch.setattr(lineups, "join_lookup", partial(join_lookup, most=3))
+    snap = snapshot(spark, league_entries=[entry(1, 10, "Made-up Team", "Ann")],
+                    lineup_docs=[lineup(1, 10, gw, [pick(5, 1), pick(6, 12), pick(7, 13)]) for gw in (1, 2, 3)],
+                    live_stats=[live(5, 1, 4), live(5, 2, None), live(5, 3, 0), live(6, 1, 7), live(6, 3, -2)],
+                    player_pool=[player(5, "Five", 1), player(7, "Seven", 2)])
+    scored = lineups.scored_picks(snap.picks, snap.player_points, snap.players)
+    assert rows(scored, "gw", "player_id", "points", "player_type") == [
+        (1, 5, 4, "GKP"), (1, 6, 7, "00"), (2, 5, None, "GKP"), (3, 5, 0, "GKP"), (3, 6, -2, "00")]
+    assert "strategy=broadcast" in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_load_stores_its_table_and_what_it_sets_aside(spark, scratch):
     def land(items):
         for name, df in snapshot(spark, entry_history=items).raw.items():
