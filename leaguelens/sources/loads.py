@@ -97,14 +97,17 @@ DOCUMENT_KEY = ("league_id", "team_id", "gw", "source_file")
 def lineup_documents(lineup_docs: DataFrame) -> DataFrame:
     """Lineup documents with league, team and gameweek parsed from the path
     (rows whose path is not a lineup document are dropped), one per path:
-    the one landed last."""
+    the one landed last. Of a pick, only its slot and footballer are read; as two
+    plain arrays they are a third of the picks' size where documents are sorted."""
     keyed = lineup_docs.select(
-        "source_file", "fetched_at", "picks",
+        "source_file", "fetched_at", F.col("picks.position").alias("slots"), F.col("picks.element").alias("elements"),
         lineup_path_key(F.col("source_file"), 1).alias("league_id"),
         lineup_path_key(F.col("source_file"), 2).alias("team_id"),
         lineup_path_key(F.col("source_file"), 3).alias("gw"),
     ).where(F.col("league_id").isNotNull())
-    return latest_per_key(keyed, DOCUMENT_KEY, ["fetched_at"], ["picks", "fetched_at"])
+    latest = latest_per_key(keyed, DOCUMENT_KEY, ["fetched_at"], ["slots", "elements", "fetched_at"])
+    picks = F.arrays_zip("slots", "elements").cast("array<struct<position: bigint, element: bigint>>")
+    return latest.select(*DOCUMENT_KEY, picks.alias("picks"), "fetched_at")
 
 
 def lineup_picks(documents: DataFrame, entries: DataFrame) -> DataFrame:

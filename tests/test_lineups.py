@@ -1,5 +1,6 @@
 from builders import entry, lineup, live, pick, player, rows, snapshot
 from leaguelens.plans import lineups
+from leaguelens.sources import loads
 
 
 def test_bench_gap_is_worst_starter_against_best_substitute(spark):
@@ -27,3 +28,11 @@ def test_bench_gap_is_worst_starter_against_best_substitute(spark):
         ("Ann", -8)]
     assert rows(lineups.bench_loss_by_team(by_pos), "team_id", "bench_pts") == [
         (10, -4), (11, -4)]
+
+
+def test_documents_are_sorted_without_captaincy(spark):
+    snap = snapshot(spark, league_entries=[entry(1, 10, "Made-up FC", "Ann")],
+                    lineup_docs=[lineup(1, 10, 1, [pick(100, 1)]), lineup(1, 10, 1, [pick(101, 1), pick(102, 12)], fetched=1)])
+    documents = loads.lineup_documents(snap.raw["lineup_docs"])
+    assert documents.schema["picks"].dataType.elementType.fieldNames() == ["position", "element"]
+    assert rows(snap.picks, "slot", "player_id") == [(1, 101), (12, 102)]
