@@ -18,6 +18,8 @@ from leaguelens.operators.lookup import join_lookup
 # Relative standard deviation of the distinct-count sketch; four of them stay
 # inside a 2% error.
 DISTINCT_RSD = 0.005
+# Tasks that a league's footballers are dealt to.
+LEAGUE_PARTS = 8
 
 
 def _last(*cols: str):
@@ -92,6 +94,9 @@ def bench_loss_by_team(by_position: DataFrame) -> DataFrame:
 
 def approx_distinct_players_used(picks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of different footballers each league fielded, from a
-    HyperLogLog++ sketch merged map-side."""
-    return (picks.groupBy("league_id")
+    HyperLogLog++ sketch merged map-side. A sketch this precise takes tens of
+    kilobytes, so a league's picks go to a few tasks only, and a task holds the
+    sketches of few leagues."""
+    dealt = picks.select("league_id", "player_id").repartition("league_id", F.pmod("player_id", F.lit(LEAGUE_PARTS)))
+    return (dealt.groupBy("league_id")
             .agg(F.approx_count_distinct("player_id", rsd).cast("long").alias("players_used")))

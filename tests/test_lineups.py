@@ -36,3 +36,12 @@ def test_documents_are_sorted_without_captaincy(spark):
     documents = loads.lineup_documents(snap.raw["lineup_docs"])
     assert documents.schema["picks"].dataType.elementType.fieldNames() == ["position", "element"]
     assert rows(snap.picks, "slot", "player_id") == [(1, 101), (12, 102)]
+
+
+def test_a_league_goes_to_few_tasks_before_it_is_sketched(spark):
+    # Made-up picks of 500 leagues in 16 partitions, every league in all of them.
+    picks = spark.range(0, 24_000, 1, 16).selectExpr("id % 500 as league_id", "id div 500 % 6 as player_id")
+    used = lineups.approx_distinct_players_used(picks)
+    assert {r.players_used for r in used.collect()} == {6}
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
