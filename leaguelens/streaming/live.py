@@ -276,7 +276,7 @@ def stream_bench_loss(spark: SparkSession, landing: str, out: str | None = None,
         return lineups.bench_gaps(lineups.scored_picks(picks, point_state, players))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch = batch.persist()
+        # Not cached: a task would hold a whole file split, many times its size on disk.
         doc_rows = untag(batch, "lineup_docs")
         live_rows = untag(batch, "live_stats")
         docs.merge(doc_rows)
@@ -287,7 +287,6 @@ def stream_bench_loss(spark: SparkSession, landing: str, out: str | None = None,
         replace_gameweeks(store, "bench_gaps", gaps_of(week_docs, _read_or_empty(points)), touched)
         store.write("bench_loss_by_position", lineups.bench_loss_by_position(
             store.read("bench_gaps"), entries, ordered=False))
-        batch.unpersist()
 
     run_stream(tagged_streams(spark, landing, ("lineup_docs", "live_stats")), handle,
                f"{out}/checkpoints/bench-loss", available_now)

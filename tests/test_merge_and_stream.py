@@ -157,3 +157,17 @@ def test_season_summary_follows_names_and_positions_that_land_late(spark, scratc
     want = quality.team_season_summary(ent, loads.load_team_history(every["entry_history"]),
                                        transfers.transfer_net_by_team(scored, ent), lineups.bench_loss_by_team(by_position))
     assert rows(last) == rows(want)
+
+
+def test_bench_loss_holds_no_landed_batch_in_memory(spark, scratch, monkeypatch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(spark, landing, "league_entries", "league_entries", [entry(1, 10, "Made-up FC", "Ann")])
+    _land(spark, landing, "player_pool", "player_pool", [player(p, f"P{p}", 3) for p in (100, 101)])
+    _land(spark, landing, "live_stats-0", "live_stats", [live(100, 4, 3), live(101, 4, 1)])
+    _land(spark, landing, "lineup_docs-0", "lineup_docs", [lineup(1, 10, 4, [pick(101, 1), pick(100, 12)])])
+    held = []
+    keep = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df) or keep(df, *level))
+    assert rows(streams.stream_bench_loss(spark, landing, f"{scratch}/out"), "pts_lost") == [(-2,)]
+    assert not held
