@@ -122,19 +122,25 @@ def word_counts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class WholeTexts:
     """Examples as TF-IDF vectors over all their words."""
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, size: np.ndarray, names: np.ndarray, times: np.ndarray):
+        """``names`` and ``times`` hold the words of all examples one after another,
+        ``size`` of them for each. They are put in order of words once, and every
+        other array is made in that order, so that few are held at a time."""
         self.ids, self.toxic = ids, toxic
-        of = np.repeat(np.arange(len(ids)), [len(names) for names, _ in counts])
-        names = np.concatenate([np.zeros(0, np.uint64), *(names for names, _ in counts)])
-        times = np.concatenate([np.zeros(0), *(times for _, times in counts)])
-        self.words, term, held = np.unique(names, return_inverse=True, return_counts=True)
-        self.idf = np.log(1 + len(ids) / held)
+        order = np.argsort(names, kind="stable")
+        names = names[order]
+        starts = np.flatnonzero(np.append(True, names[1:] != names[:-1])[:len(names)])
+        self.words = names[starts]
+        del names
+        self.first = np.append(starts, len(order))
+        self.idf = np.log(1 + len(ids) / np.diff(self.first))
         self.unknown = np.log(1 + len(ids))
-        weight = (1 + np.log(times)) * self.idf[term]
-        weight /= np.sqrt(np.bincount(of, weight**2, len(ids)))[of]
-        order = np.argsort(term, kind="stable")
-        self.first = np.append(0, np.cumsum(held))
-        self.of, self.weight = of[order].astype(np.int32), weight[order].astype(np.float32)
+        self.of = np.repeat(np.arange(len(ids), dtype=np.int32), size)[order]
+        weight = 1 + np.log(times[order])
+        del order
+        weight *= np.repeat(self.idf, np.diff(self.first))
+        weight /= np.sqrt(np.bincount(self.of, weight**2, len(ids)))[self.of]
+        self.weight = weight.astype(np.float32)
 
     def copies(self, names: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples with a cosine of ``COPY`` or more, and the cosines.
@@ -234,33 +240,39 @@ def build_index(examples: DataFrame, most_terms: int = 4096) -> ExampleIndex:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("toxic").cast(pa.int64()), pa.array([list(c) for c in found], pa.list_(pa.int64())),
                  pa.array([list(c.values()) for c in found], pa.list_(pa.int64())),
-                 *(pa.array([w[k] for w in whole], pa.list_(pa.int64())) for k in (0, 1))], ["doc_id", "toxic", "terms", "counts", "names", "times"])
+                 *(pa.array([w[k] for w in whole], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int32())))], ["doc_id", "toxic", "terms", "counts", "names", "times"])
 
-    form = "doc_id long, toxic long, terms array<long>, counts array<long>, names array<long>, times array<long>"
+    form = "doc_id long, toxic long, terms array<long>, counts array<long>, names array<long>, times array<int>"
     table = examples.mapInArrow(vectors, form).toArrow()
     plain = table.filter(pc.is_valid(table.column("names"))).sort_by("doc_id")
-    whole = WholeTexts(plain.column("doc_id").fill_null(0).to_numpy(), plain.column("toxic").to_numpy().astype(np.float64),
-                       [(n.values.to_numpy().view(np.uint64), k.values.to_numpy()) for n, k in zip(plain.column("names"), plain.column("times"))])
-    rows = table.drop_columns(["names", "times"]).to_pylist()
-    without = [r["toxic"] for r in rows if not r["terms"]]
+    table = table.drop_columns(["names", "times"])
+    sizes = pc.list_value_length(plain.column("names")).to_numpy()
+    names_of, times_of = (pc.list_flatten(plain.column(c)).to_numpy() for c in ("names", "times"))
+    ids, toxic = plain.column("doc_id").fill_null(0).to_numpy(), plain.column("toxic").to_numpy().astype(np.float64)
+    del plain
+    whole = WholeTexts(ids, toxic, sizes, names_of.view(np.uint64), times_of)
+    del names_of, times_of
+    toxic_ones = pc.sum(table.column("toxic")).as_py() or 0
     # Examples with the same terms stand together, so that blocks differ and their bounds are tight.
-    used = sorted((r for r in rows if r["terms"]), key=lambda r: (sorted(r["terms"]), r["doc_id"] or 0))
-    df = np.bincount([t for r in used for t in r["terms"]], minlength=len(names)) if used else np.zeros(len(names))
-    idf = np.log(1 + max(len(rows), 1) / np.maximum(df, 1))
-    lists: list[list[tuple[int, float]]] = [[] for _ in names]
-    for k, r in enumerate(used):
+    told = table.filter(pc.greater(pc.list_value_length(table.column("terms")), 0)).to_pylist()
+    used = sorted(told, key=lambda r: (sorted(r["terms"]), r["doc_id"] or 0))
+    term = np.concatenate([np.zeros(0, np.int64), *(np.array(r["terms"], np.int64) for r in used)])
+    idf = np.log(1 + max(len(table), 1) / np.maximum(np.bincount(term, minlength=len(names)), 1))
+    value = [np.zeros(0)]
+    for r in used:
         weight = (1 + np.log(r["counts"])) * idf[r["terms"]]
-        for term, value in zip(r["terms"], weight / np.sqrt((weight**2).sum())):
-            lists[term].append((k, value))
+        value.append(weight / np.sqrt((weight**2).sum()))
+    order = np.argsort(term, kind="stable")
+    term, value = term[order], np.concatenate(value)[order]
+    where = np.repeat(np.arange(len(used)), [len(r["terms"]) for r in used])[order]
     block_max = np.zeros((len(names), -(-len(used) // BLOCK)))
-    postings = []
-    for term, found in enumerate(lists):
-        where, value = np.array([k for k, _ in found], np.int64), np.array([v for _, v in found], np.float64)
-        np.maximum.at(block_max[term], where // BLOCK, value)
-        postings.append((where, value))
-    share = (sum(r["toxic"] for r in rows) + 0.5) / (len(rows) + 1) if rows else 0.0
+    np.maximum.at(block_max, (term, where // BLOCK), value)
+    edges = np.searchsorted(term, np.arange(len(names) + 1))
+    postings = [(where[a:b], value[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+    share = (toxic_ones + 0.5) / (len(table) + 1) if len(table) else 0.0
+    others, toxic_others = len(table) - len(used), toxic_ones - sum(r["toxic"] for r in used)
     return ExampleIndex(terms, idf, np.array([r["doc_id"] or 0 for r in used], np.int64), np.array([r["toxic"] for r in used], np.float64),
-                        postings, block_max, min(share, 0.49), min((sum(without) + 0.5) / (len(without) + 1), 0.49) if rows else 0.0, whole)
+                        postings, block_max, min(share, 0.49), min((toxic_others + 0.5) / (others + 1), 0.49) if len(table) else 0.0, whole)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
