@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,13 @@ class PieceEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs after each other: the
+    tokenizer is read once, and pieces known from one task serve the next."""
+    return PieceEncoder(tokenizer_json)
+
+
 def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> None:
     """Encodes every text, appends ``end_id`` and writes the ids in order of ``doc_id``.
 
@@ -136,7 +144,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, d
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = PieceEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = encoder_of(shared.value), TaskContext.get().partitionId()
         segment, start = 0, 0
         ids: list[int | None] = []
         parts: list[bytes] = []
