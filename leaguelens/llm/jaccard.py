@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.llm.graph import components
-from leaguelens.llm.text import at_places, bit_table, mixed, slices, windows, words_of
+from leaguelens.llm.text import at_places, bit_table, mixed, slices, small_batches, windows, words_of
 from leaguelens.sources.store import materialize
 
 #: Slots that the levels of shingles have at most, and how many a range has.
@@ -253,7 +253,13 @@ def first_of_similar(docs: DataFrame, size: int = 5, least: int = 80) -> DataFra
 
 def _components(docs: DataFrame, size: int, least: int, doc_id: str, text: str) -> DataFrame:
     """What ``similar_documents`` returns, with the name of each row's text and of
-    its component; ids may repeat with other texts, these names don't."""
+    its component; ids may repeat with other texts, these names don't. All work on
+    texts is done before this returns."""
+    with small_batches(docs.sparkSession):
+        return _linked(docs, size, least, doc_id, text)
+
+
+def _linked(docs: DataFrame, size: int, least: int, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), text_name(text).alias("text_name"))
     slots = shingle_slots(docs)

@@ -10,18 +10,21 @@ in every task, so names can be compared across a cluster without a dictionary.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text that one slice holds, unless a single text is longer.
 SLICE_BYTES = 4 << 20
+#: Bytes that Spark hands to Python at once where memory is short.
+BATCH_BYTES = 4 << 20
 #: Bits of a table of places.
 TABLE_BITS = 1 << 27
 
@@ -147,6 +150,20 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             at = to
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run within this context pass rows to Python in batches of about
+    ``BATCH_BYTES``. A batch is held by Spark and by Python at the same time, and
+    long texts would make it many times as large."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def bit_table(places: DataFrame) -> np.ndarray:
     """A table in which the bit at every place, a column of numbers, is set. It
     has the same size for any number of rows, so some rows share a place."""
