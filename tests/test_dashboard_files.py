@@ -69,3 +69,11 @@ def test_no_snapshot_rows(spark, scratch):
     root = landed(spark, f"{scratch}/landed")
     assert Snapshot.open(spark, root).leagues.count() == 0
     assert jobs.export_dashboard_files(spark, root, f"{scratch}/out").collect() == []
+
+
+def test_a_report_is_one_file_with_nothing_beside_it(spark, scratch, season):
+    """Checksum files would double what a large export creates."""
+    jobs.export_dashboard_files(spark, landed(spark, f"{scratch}/landed", **season), f"{scratch}/out")
+    folder = Path(dashboard_folder(spark, f"{scratch}/out").removeprefix("file:"))
+    reports = [[f.name for f in report.iterdir()] for report in folder.glob("league_id=*/file=*")]
+    assert len(reports) == 40 and all(names == ["part-00000.txt"] for names in reports)
