@@ -47,21 +47,22 @@ def swap_value_while_held(transactions: DataFrame, picks: DataFrame, player_poin
               .agg(F.coalesce(F.max(F.col("slot") < FIRST_BENCH_SLOT), F.lit(False)).alias("started"))
               .groupBy(*TEAM, "player_in_id")
               .agg(F.collect_list("_gw").alias("listed"), F.collect_list(F.when(F.col("started"), F.col("_gw"))).alias("started")))
-    rows = (swaps.join(lineups, list(TEAM), "left").join(listed, [*TEAM, "player_in_id"], "left")
-            .join(_season(player_points, "player_in"), "player_in_id", "left")
-            .join(_season(player_points, "player_out"), "player_out_id", "left"))
+    rows = swaps.join(lineups, list(TEAM), "left").join(listed, [*TEAM, "player_in_id"], "left")
 
     later = rows.withColumn("later", F.filter("lineups", lambda gw: gw > F.col("gw")))
     none = F.array().cast("array<bigint>")
     ended = later.withColumn("ended", F.array_min(F.array_except("later", F.coalesce("listed", none))))
     held = ended.withColumn("held", F.filter("later", lambda gw: F.col("ended").isNull() | (gw < F.col("ended"))))
-    started = F.array_intersect("held", F.coalesce("started", none))
-    benched = F.array_except("held", F.coalesce("started", none))
-    figures = {"held_gws": F.size("held").cast("long"), "started_pts": _total(started, "player_in_points"),
-               "benched_pts": _total(benched, "player_in_points"), "out_pts": _total(F.col("held"), "player_out_points")}
-    known = F.size("later") > 0
-    return (held.select("league_id", "txn_id", "team_id", "gw", "player_in_id", "player_out_id",
-                        *[F.when(known, value).alias(name) for name, value in figures.items()])
+    # Only what the sums need goes on to the footballers' points.
+    kept = held.select(*swaps.columns, (F.size("later") > 0).alias("known"), "held",
+                       F.array_intersect("held", F.coalesce("started", none)).alias("started"))
+    scored = (kept.join(_season(player_points, "player_in"), "player_in_id", "left")
+              .join(_season(player_points, "player_out"), "player_out_id", "left"))
+    figures = {"held_gws": F.size("held").cast("long"), "started_pts": _total(F.col("started"), "player_in_points"),
+               "benched_pts": _total(F.array_except("held", "started"), "player_in_points"),
+               "out_pts": _total(F.col("held"), "player_out_points")}
+    return (scored.select("league_id", "txn_id", "team_id", "gw", "player_in_id", "player_out_id",
+                          *[F.when(F.col("known"), value).alias(name) for name, value in figures.items()])
             .withColumn("net_pts", F.col("started_pts") - F.col("out_pts")))
 
 
