@@ -34,12 +34,11 @@ def _highest(points: str, n: str) -> Column:
 
 def lineup_positions(picks: DataFrame, player_points: DataFrame, players: DataFrame) -> DataFrame:
     """For each lineup and position the number of starters ``n``, their points
-    and the highest that as many of the squad could have had. The lineups are
-    shuffled once, for this and for sums over a lineup."""
+    and the highest that as many of the squad could have had. Picks that lie
+    together by team stay where they are."""
     valued = (join_scores(picks, player_points, players, "left")
               .select(*LINEUP, "slot", _position(F.col("element_type")).alias("position"),
-                      F.coalesce("points", F.lit(0)).alias("points"))
-              .repartition(*LINEUP))
+                      F.coalesce("points", F.lit(0)).alias("points")))
     starter = F.col("slot") < FIRST_BENCH_SLOT
     return (valued.groupBy(*LINEUP, "position")
             .agg(F.count(F.when(starter, 1)).alias("n"),

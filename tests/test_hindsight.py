@@ -43,6 +43,23 @@ def test_best_lineup_equals_trying_every_exchange(spark):
         assert [r[:4] for r in got] == [r[:4] for r in want]
 
 
+def season_frames(spark):
+    """Footballers 1 and 2 open the season; 3 replaces 2. Gameweek 3 starts one more."""
+    lineups = {1: [(1, 1), (2, 12), (9, None)], 2: [(1, 12), (3, 1)], 3: [(1, 1), (3, 2)]}
+    picks = spark.createDataFrame([(7, 10, gw, slot, p) for gw, squad in lineups.items() for p, slot in squad],
+                                  "league_id long, team_id long, gw long, slot long, player_id long")
+    scores = spark.createDataFrame([(1, 1, 5), (2, 1, 6), (1, 2, -3), (2, 2, -2), (3, 2, 8), (2, 3, 4), (3, 3, 1), (9, 3, 90)],
+                                   "player_id long, gw long, points long")
+    players = spark.createDataFrame([(p, f"P{p}", 1) for p in (1, 2, 3, 9)], "player_id long, web_name string, element_type long")
+    return picks.repartition("league_id", "team_id"), scores, players
+
+
+def test_best_lineups_are_found_where_the_picks_of_a_team_lie(spark):
+    positions = hindsight.lineup_positions(*season_frames(spark))
+    plan = hindsight.hindsight_lineups(positions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(league_id") == 1
+
+
 def held_snapshot(spark):
     """Footballer 5 comes in gameweek 2; gameweek 4 has no lineup."""
     teams = {3: [pick(5, 1), pick(5, 12)], 5: [pick(5, 13)], 6: [pick(7, 1)], 7: [pick(5, 1)]}
