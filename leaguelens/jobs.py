@@ -249,12 +249,10 @@ def hindsight_lineups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def season_without_swaps(spark: SparkSession, root: str) -> DataFrame:
-    """The picks and their positions are written once, since the replay reads
-    both several times."""
+    """The totals are written once, since each ranking reads them twice."""
     snap = Snapshot.open(spark, root)
-    snap.picks = materialize(spark, snap.picks, "replay-picks")
-    positions = materialize(spark, _lineup_positions(snap), "replay-positions")
-    return hindsight.season_without_swaps(snap.picks, positions, snap.player_points, snap.players)
+    totals = hindsight.totals_without_swaps(_lineup_positions(snap), snap.player_points)
+    return hindsight.season_without_swaps(materialize(spark, totals, "replay-totals"))
 
 
 def missed_free_agents(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguelens.functions.columns import FIRST_BENCH_SLOT, POSITION_LABELS, decode_position
+from leaguelens.operators.lookup import join_lookup
 from leaguelens.operators.ranking import competition_rank
-from leaguelens.plans.lineups import join_scores
+from leaguelens.plans.lineups import join_scores, season_points
 
 TEAM = ("league_id", "team_id")
 LINEUP = (*TEAM, "gw")
@@ -26,25 +27,26 @@ def _position(element_type: Column) -> Column:
     return F.when(element_type.isin(*POSITION_LABELS), element_type).otherwise(0)
 
 
-def _highest(points: str, n: str) -> Column:
+def _highest(points: Column, n: Column) -> Column:
     """The sum of the ``n`` highest of an array of points."""
-    return F.aggregate(F.slice(F.sort_array(points, asc=False), F.lit(1), F.col(n).cast("int")),
+    return F.aggregate(F.slice(F.sort_array(points, asc=False), F.lit(1), n.cast("int")),
                        F.lit(0).cast("long"), lambda total, p: total + p)
 
 
 def lineup_positions(picks: DataFrame, player_points: DataFrame, players: DataFrame) -> DataFrame:
-    """For each lineup and position the number of starters ``n``, their points
-    and the highest that as many of the squad could have had. Picks that lie
-    together by team stay where they are."""
+    """For each lineup and position the number of starters ``n``, their points,
+    the highest that as many of the squad could have had, and the squad. Picks that
+    lie together by team stay where they are."""
     valued = (join_scores(picks, player_points, players, "left")
-              .select(*LINEUP, "slot", _position(F.col("element_type")).alias("position"),
+              .select(*LINEUP, "slot", "player_id", _position(F.col("element_type")).alias("position"),
                       F.coalesce("points", F.lit(0)).alias("points")))
-    starter = F.col("slot") < FIRST_BENCH_SLOT
+    starter, listed = F.col("slot") < FIRST_BENCH_SLOT, F.col("slot").isNotNull()
     return (valued.groupBy(*LINEUP, "position")
             .agg(F.count(F.when(starter, 1)).alias("n"),
                  F.coalesce(F.sum(F.when(starter, F.col("points"))), F.lit(0)).alias("points"),
-                 F.collect_list(F.when(F.col("slot").isNotNull(), F.col("points"))).alias("squad"))
-            .select(*LINEUP, "position", "n", "points", _highest("squad", "n").alias("best")))
+                 F.collect_list(F.when(listed, F.col("points"))).alias("scores"),
+                 F.collect_list(F.when(listed, F.struct("player_id"))).alias("squad"))
+            .select(*LINEUP, "position", "n", "points", _highest(F.col("scores"), F.col("n")).alias("best"), "squad"))
 
 
 def hindsight_lineups(positions: DataFrame) -> DataFrame:
@@ -55,22 +57,37 @@ def hindsight_lineups(positions: DataFrame) -> DataFrame:
             .withColumn("pts_lost", F.col("points") - F.col("best_points")))
 
 
-def season_without_swaps(picks: DataFrame, positions: DataFrame, player_points: DataFrame,
-                         players: DataFrame) -> DataFrame:
+def totals_without_swaps(positions: DataFrame, player_points: DataFrame) -> DataFrame:
     """Each team's season with the squad of its first lineup throughout, against
     the squads it had. Both sides field their best footballers every gameweek,
-    as many in each position as the lineup had, so that only swaps matter."""
-    first = picks.groupBy(*TEAM).agg(F.min("gw").alias("gw"))
-    kinds = players.select("player_id", _position(F.col("element_type")).alias("position"))
-    opening = (picks.where("slot is not null").join(first, list(LINEUP)).join(kinds, "player_id", "left")
-               .select(*TEAM, "player_id", F.coalesce("position", F.lit(0)).alias("position")))
-    fielded = positions.where("n > 0").select(*LINEUP, "position", "n").join(opening, [*TEAM, "position"])
-    held = (join_scores(fielded, player_points, how="left")
-            .groupBy(*LINEUP, "position", "n").agg(F.collect_list(F.coalesce("points", F.lit(0))).alias("squad"))
-            .groupBy(*TEAM).agg(F.sum(_highest("squad", "n")).alias("held_total")))
-    totals = (positions.groupBy(*TEAM).agg(F.sum("best").alias("squad_total")).join(held, list(TEAM), "left")
-              .select(*TEAM, F.coalesce("held_total", F.lit(0)).alias("held_total"), "squad_total")
-              .withColumn("swap_gain", F.col("squad_total") - F.col("held_total")))
+    as many in each position as the lineup had, so that only swaps matter.
+
+    A team's season is short, so it is one array, and every step works within a team."""
+    teams = positions.groupBy(*TEAM).agg(
+        F.min("gw").alias("first"), F.sum("best").alias("squad_total"),
+        F.collect_list(F.struct("gw", "position", "n", "squad")).alias("lineups"))
+    opening = teams.select(*TEAM, "squad_total", "lineups", F.explode_outer(
+        F.filter("lineups", lambda x: x["gw"] == F.col("first"))).alias("opening"))
+    fielded = F.transform(F.filter("lineups", lambda x: (x["position"] == F.col("opening.position")) & (x["n"] > 0)),
+                          lambda x: F.struct(x["gw"].alias("gw"), x["n"].alias("n")))
+    squads = (opening.select(*TEAM, "squad_total", "opening.position", fielded.alias("fielded"), F.explode_outer("opening.squad").alias("pick"))
+              .withColumn("player_id", F.col("pick.player_id")))
+    scored = join_lookup(squads, season_points(player_points), ["player_id"], "left")
+    kept = scored.groupBy(*TEAM, "position").agg(
+        F.first("squad_total").alias("squad_total"), F.first("fielded").alias("fielded"),
+        F.collect_list(F.when(F.col("pick").isNotNull(), F.struct("_season"))).alias("seasons"))
+
+    def points(gw: Column) -> Column:
+        return F.transform("seasons", lambda s: F.coalesce(F.element_at(s["_season"], gw), F.lit(0).cast("long")))
+
+    held = F.aggregate("fielded", F.lit(0).cast("long"), lambda total, x: total + _highest(points(x["gw"]), x["n"]))
+    return (kept.select(*TEAM, "squad_total", held.alias("held")).groupBy(*TEAM)
+            .agg(F.coalesce(F.sum("held"), F.lit(0)).alias("held_total"), F.first("squad_total").alias("squad_total"))
+            .withColumn("swap_gain", F.col("squad_total") - F.col("held_total")))
+
+
+def season_without_swaps(totals: DataFrame) -> DataFrame:
+    """Where the teams finish in their leagues, without any swap and with all."""
     ranked = competition_rank(totals, ["league_id"], "held_total", "held_pos")
     return competition_rank(ranked, ["league_id"], "squad_total", "squad_pos")
 

@@ -27,6 +27,12 @@ def _last(*cols: str):
     return [F.asc_nulls_last(c) for c in cols]
 
 
+def season_points(player_points: DataFrame) -> DataFrame:
+    """One row per footballer with the points of each gameweek as the map ``_season``."""
+    season = F.map_from_entries(F.collect_list(F.struct("gw", "points")))
+    return player_points.groupBy("player_id").agg(season.alias("_season"))
+
+
 def join_scores(picks: DataFrame, player_points: DataFrame, players: DataFrame | None = None,
                 how: str = "inner") -> DataFrame:
     """Picks with that gameweek's ``points`` and, given ``players``, the footballer's
@@ -35,8 +41,7 @@ def join_scores(picks: DataFrame, player_points: DataFrame, players: DataFrame |
     A footballer's whole season is one row of the lookup table. That is far smaller
     than a row for each score, so the picks, by far the largest table, can stay
     where they are."""
-    season = F.map_from_entries(F.collect_list(F.struct("gw", "points")))
-    seasons = player_points.groupBy("player_id").agg(season.alias("_season"))
+    seasons = season_points(player_points)
     if players is not None:
         seasons = seasons.join(players.select("player_id", "element_type"), "player_id", "full")
     joined = join_lookup(picks, seasons, ["player_id"], how)

@@ -54,12 +54,25 @@ def season_frames(spark):
     return picks.repartition("league_id", "team_id"), scores, players
 
 
+def test_the_opening_squad_plays_the_whole_season(spark):
+    picks, scores, players = season_frames(spark)
+    totals = hindsight.totals_without_swaps(hindsight.lineup_positions(picks, scores, players), scores)
+    held, had = 6 - 2 + (4 + 0), 6 + 8 + (0 + 1)
+    assert rows(hindsight.season_without_swaps(totals)) == [(7, 10, held, had, had - held, 1, 1)]
+
+
 def test_best_lineups_are_found_where_the_picks_of_a_team_lie(spark):
     positions = hindsight.lineup_positions(*season_frames(spark))
     plan = hindsight.hindsight_lineups(positions)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(league_id") == 1
 
 
+def test_a_season_is_replayed_where_the_picks_of_a_team_lie(spark):
+    picks, scores, players = season_frames(spark)
+    totals = hindsight.totals_without_swaps(hindsight.lineup_positions(picks, scores, players), scores)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(league_id") == 1
+
+
 def held_snapshot(spark):
     """Footballer 5 comes in gameweek 2; gameweek 4 has no lineup."""
     teams = {3: [pick(5, 1), pick(5, 12)], 5: [pick(5, 13)], 6: [pick(7, 1)], 7: [pick(5, 1)]}
