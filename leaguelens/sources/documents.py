@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 
 from leaguelens import schemas
 from leaguelens.sources.snapshot import STORED, Snapshot
-from leaguelens.sources.store import TableStore
+from leaguelens.sources.store import TableStore, materialize
 
 # Columns of a set of documents.
 DOCUMENT = "path string, fetched_at timestamp, body string"
@@ -62,6 +62,10 @@ SCHEMAS: dict[str, StructType] = {
     STATUS: _document(status=ArrayType(_without("event_status", "fetched_at"))),
 }
 
+# The column of parsed documents that holds each kind.
+PARSED = {DETAILS: "details", TRANSACTIONS: "transactions", HISTORY: "history", LINEUP: "lineup",
+          LIVE: "live", STATIC: "static", STATUS: "event_status"}
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file under ``folder`` as one document. The time at which a file
@@ -72,10 +76,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("value").alias("body"))
 
 
+def parsed_documents(documents: DataFrame) -> DataFrame:
+    """Every document of a known kind with its contents in the column of that kind
+    (``PARSED``). Stored as columns, each table reads only its own part of them."""
+    def contents(kind: str) -> Column:
+        schema = StructType([*SCHEMAS[kind].fields, StructField(_CORRUPT, StringType(), True)])
+        return F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+    return documents.select("path", "fetched_at", *[F.when(F.col("path").rlike(kind), contents(kind)).alias(name)
+                                                    for kind, name in PARSED.items()])
+
+
 def _parsed(documents: DataFrame, kind: str) -> DataFrame:
-    schema = StructType([*SCHEMAS[kind].fields, StructField(_CORRUPT, StringType(), True)])
-    body = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return documents.where(F.col("path").rlike(kind)).select("path", "fetched_at", body.alias("body"))
+    """The documents of a kind, parsed here unless they come parsed."""
+    parsed = documents if PARSED[kind] in documents.columns else parsed_documents(documents)
+    return parsed.where(F.col("path").rlike(kind)).select("path", "fetched_at", F.col(PARSED[kind]).alias("body"))
 
 
 def _league_of(path: Column) -> Column:
@@ -84,8 +99,8 @@ def _league_of(path: Column) -> Column:
 
 
 def landed_tables(documents: DataFrame) -> dict[str, DataFrame]:
-    """The eight landed tables that ``documents`` hold, with their declared
-    schemas. A part that a document lacks gives no rows."""
+    """The eight landed tables that ``documents``, parsed or not, hold, with their
+    declared schemas. A part that a document lacks gives no rows."""
     def items(table: str, kind: str, part: str) -> DataFrame:
         item = _parsed(documents, kind).select("path", "fetched_at", F.explode(f"body.{part}").alias("item"))
         beside = {"fetched_at": F.col("fetched_at"), "league_id": _league_of(F.col("path"))}
@@ -110,19 +125,20 @@ def landed_tables(documents: DataFrame) -> dict[str, DataFrame]:
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """Documents of a known kind whose text does not parse with its schema."""
-    found = None
-    for kind in SCHEMAS:
-        bad = _parsed(documents, kind).where(F.col("body").isNull() | F.col(f"body.{_CORRUPT}").isNotNull())
-        bad = bad.select("path", "fetched_at", F.col(f"body.{_CORRUPT}").alias("body"))
-        found = bad if found is None else found.unionAll(bad)
-    return found
+    """Documents of a known kind, parsed or not, whose text does not parse with its
+    schema."""
+    parsed = documents if PARSED[DETAILS] in documents.columns else parsed_documents(documents)
+    text = F.coalesce(*[F.col(f"{name}.{_CORRUPT}") for name in PARSED.values()])
+    nothing = F.col("path").rlike("|".join(PARSED)) & ~F.greatest(*[F.col(name).isNotNull() for name in PARSED.values()])
+    return parsed.where(text.isNotNull() | nothing).select("path", "fetched_at", text.alias("body"))
 
 
 def ingest_documents(spark: SparkSession, documents: DataFrame, store_root: str) -> DataFrame:
     """Writes the eight canonical tables that ``documents`` hold, each as a new
     version that replaces the old one, and returns their row counts. Documents
-    that can't be read go to the table ``quarantine_documents``."""
+    that can't be read go to the table ``quarantine_documents``. Each document is
+    read and parsed once."""
+    documents = materialize(spark, parsed_documents(documents), "parsed-documents")
     snap, store = Snapshot(spark, landed_tables(documents)), TableStore(spark, store_root)
     store.write("load_league_entries", snap.entries)
     snap.entries = store.read("load_league_entries")  # the lineups need them too

@@ -64,3 +64,17 @@ def test_unreadable_documents_are_set_aside(spark):
     frame = spark.createDataFrame(bad, "path string, body string").selectExpr("path", "current_timestamp() as fetched_at", "body")
     assert rows(d.unreadable_documents(frame), "path") == [("gw/2_live.json",), ("league_7/details.json",)]
     assert all(t.count() == 0 for name, t in d.landed_tables(frame).items() if name != "live_stats")
+
+
+def test_each_document_is_parsed_once(spark, scratch):
+    frame = spark.createDataFrame([(path, json.dumps(x)) for path, x in FILES.items()], "path string, body string")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    documents = frame.selectExpr("path", "timestamp'2024-05-01' as fetched_at", "body").mapInArrow(counted, d.DOCUMENT)
+    d.ingest_documents(spark, documents, f"{scratch}/tables")
+    assert read.value == len(FILES)
